@@ -135,7 +135,9 @@ class History:
         commit_ts = F.lit(first["commit_ts"].strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
         return snapshot_rows(self.silver_at(table, 1), table, commit_ts, ctx)
 
-    def rewrite_events(self, table: CapturedTable, first: int, last: int) -> DataFrame:
-        """DELETE/INSERT events of the overwrites of versions ``first..last``."""
+    def rewrite_events(self, table: CapturedTable, first: int, last: int,
+                       as_change_rows: bool = False) -> DataFrame:
+        """DELETE/INSERT events (or landed change rows) of the overwrites ``first..last``."""
         history, prepare = self.silver_history(table)
-        return rewrite_events(history, table, first, last, self.batches, self.ctx, prepare)
+        return rewrite_events(history, table, first, last, self.batches, self.ctx, prepare,
+                              as_change_rows)

@@ -61,10 +61,11 @@ def bronze_news_from(flat: DataFrame) -> DataFrame:
 class Layers:
     """Bronze, silver and gold tables of one data folder, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext | None = None,
+                 feed_filter=None):
         self.spark = spark
         self.data_dir = data_dir
-        self.landing = Landing(spark, data_dir)
+        self.landing = Landing(spark, data_dir, feed_filter)
         self._ctx = ctx
 
     @cached_property
