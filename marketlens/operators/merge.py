@@ -17,8 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def _order(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(o) if isinstance(o, str) else o for o in order]
+def order_columns(order: Sequence[Column | str]) -> list[Column]:
+    """Order terms as columns; a string is ``"column [asc|desc|desc_nulls_last|...]"``."""
+    out = []
+    for o in order:
+        if isinstance(o, str):
+            name, *how = o.split()
+            out.append(getattr(F.col(name), how[0] if how else "asc")())
+        else:
+            out.append(o)
+    return out
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,7 +36,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     planned as a window group limit before and after the shuffle, so only the
     winning rows per partition cross the network.
     """
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
+    w = Window.partitionBy(*keys).orderBy(*order_columns(order))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

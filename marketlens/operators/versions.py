@@ -18,6 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketlens.operators.merge import order_columns
+
 # Upper bound of the number of daily batches held in the (broadcast) batch table.
 # One row per run: a decade of daily runs with re-deliveries stays far below it.
 MAX_BATCHES = 100_000
@@ -65,7 +67,7 @@ def intervals(cands: DataFrame, keys: Sequence[str], best: Sequence[Column],
     interval ends where the next one starts. Returns the starting rows with
     ``valid_from`` and ``valid_to`` (exclusive; null while still current).
     """
-    by_best = Window.partitionBy(*keys).orderBy(*best)
+    by_best = Window.partitionBy(*keys).orderBy(*order_columns(best))
     arrival = Window.partitionBy(*keys).orderBy(F.col(version), F.col("_r"))
     before = arrival.rowsBetween(Window.unboundedPreceding, -1)
     ranked = (cands.withColumn("_r", F.row_number().over(by_best))

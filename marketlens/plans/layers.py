@@ -20,11 +20,9 @@ from marketlens.sources.landing import Landing
 
 # Merge orders. Profiles and bars: the newest ingestion wins (ties: greatest
 # batch id). News: the earliest delivery wins (ties: least batch id).
-COMPANY_ORDER = [F.col("ingested_at").desc(), F.col("batch_id").desc(),
-                 F.col("raw_json").desc_nulls_last()]
-PRICE_ORDER = [F.col("ingested_at").desc(), F.col("batch_id").desc()]
-NEWS_ORDER = [F.col("ingested_at").asc(), F.col("batch_id").asc(),
-              F.col("raw_json").asc_nulls_last()]
+COMPANY_ORDER = ["ingested_at desc", "batch_id desc", "raw_json desc_nulls_last"]
+PRICE_ORDER = ["ingested_at desc", "batch_id desc"]
+NEWS_ORDER = ["ingested_at asc", "batch_id asc", "raw_json asc_nulls_last"]
 
 COMPANY_KEYS = ["ticker", "run_date"]
 PRICE_KEYS = ["ticker", "snapshot_date"]
