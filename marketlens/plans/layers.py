@@ -30,30 +30,33 @@ NEWS_KEYS = ["article_id", "ticker"]
 
 
 def latest_run_date(*landings: DataFrame) -> dt.date:
-    """The latest run date present in the given landings (one small aggregate)."""
-    best = None
+    """The latest run date present in the given landings (one small aggregate job)."""
+    dates = None
     for df in landings:
-        v = df.agg(F.max("run_date")).first()[0]
-        if v is not None and (best is None or v > best):
-            best = v
+        part = df.select("run_date")
+        dates = part if dates is None else dates.unionByName(part)
+    best = dates.agg(F.max("run_date")).first()[0]
     if best is None:
         raise ValueError("no landed runs")
     return best
 
 
+# Partitioning. A ticker has one profile and one bar per run, so hashing the
+# feeds by ticker alone spreads them evenly, and that one exchange serves every
+# later window (per batch and key, per key, per ticker) up to the gold summary.
+# News is hashed by article id: an article recurs only a few times (runs x
+# tickers mentioned), while a hot ticker may carry a third of all deliveries.
 def bronze_companies_from(flat: DataFrame) -> DataFrame:
-    return latest_per_key(flat, COMPANY_KEYS, COMPANY_ORDER)
+    return latest_per_key(flat.repartition("ticker"), COMPANY_KEYS, COMPANY_ORDER)
 
 
 def bronze_prices_from(flat: DataFrame) -> DataFrame:
-    # One hash partitioning on (ticker, snapshot_date) serves both windows: the
-    # within-batch dedupe (keys + batch_id) and the cross-batch upsert (keys).
-    deduped = ingest.dedupe_bars_within_batch(flat.repartition(*PRICE_KEYS))
+    deduped = ingest.dedupe_bars_within_batch(flat.repartition("ticker"))
     return latest_per_key(deduped, PRICE_KEYS, PRICE_ORDER)
 
 
 def bronze_news_from(flat: DataFrame) -> DataFrame:
-    return latest_per_key(flat, NEWS_KEYS, NEWS_ORDER)
+    return latest_per_key(flat.repartition("article_id"), NEWS_KEYS, NEWS_ORDER)
 
 
 class Layers:

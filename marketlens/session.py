@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Parse each JSON payload once per row: without this, every field read from
+    # ``from_json(...)`` becomes its own parse of the whole document.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 
