@@ -50,25 +50,27 @@ LANDINGS = {
 }
 
 # --- payload fields the flatteners read ------------------------------------
-# Nested objects are declared as strings where their raw JSON text must survive
-# (``results`` of a profile, each bar, each article), so unknown fields are kept.
-
-PROFILE_ENVELOPE = struct(("status", S), ("results", S))
-PROFILE_RESULTS = struct(("name", S), ("primary_exchange", S), ("market_cap", F64),
-                         ("description", S), ("homepage_url", S), ("total_employees", L),
-                         ("list_date", S), ("sic_code", S), ("sic_description", S),
-                         ("locale", S), ("currency_name", S), ("active", B), ("type", S),
-                         ("ticker_root", S))
-
-BAR_ENVELOPE = struct(("status", S), ("results", T.ArrayType(S)))
-BAR_RESULT = struct(("o", F64), ("h", F64), ("l", F64), ("c", F64), ("v", F64), ("vw", F64),
-                    ("n", L), ("t", L))
-
-NEWS_ARTICLE = struct(("id", S), ("title", S), ("author", S), ("published_utc", S),
-                      ("article_url", S), ("description", S),
-                      ("keywords", T.ArrayType(S)),
-                      ("publisher", struct(("name", S))),
-                      ("insights", T.ArrayType(struct(("ticker", S), ("sentiment", S)))))
+# Every field is read as text: any JSON value reads as a string (objects and
+# arrays as their JSON text, which keeps unknown fields), so the only rows the
+# parser flags are those that are not a JSON object at all. Values are cast
+# afterwards, so one odd value never blanks its neighbours.
+
+CORRUPT = "_corrupt"
+
+PROFILE_ENVELOPE = ("status", "results")
+PROFILE_RESULTS = ("name", "primary_exchange", "market_cap", "description", "homepage_url",
+                   "total_employees", "list_date", "sic_code", "sic_description", "locale",
+                   "currency_name", "active", "type", "ticker_root")
+BAR_ENVELOPE = ("status", "results")
+BAR_RESULT = ("o", "h", "l", "c", "v", "vw", "n", "t")
+NEWS_ARTICLE = ("id", "title", "author", "published_utc", "article_url", "description",
+                "keywords", "publisher", "insights")
+
+
+def text_fields(names) -> T.StructType:
+    """A struct of string fields plus the parser's corrupt-record column."""
+    return struct(*[(n, S) for n in names], (CORRUPT, S))
+
 
 # --- stored layers ----------------------------------------------------------
 
