@@ -5,9 +5,8 @@ equi-joins on ``ticker`` that share one hash partitioning, and aggregates are
 partial-then-final. Means and sums of already-rounded values are computed in
 integer units so rounding is exact (see ``functions.columns.exact_mean``).
 
-Global ranks (sectors by market cap, tickers by return) use an unpartitioned
-window. Their input is bounded by the listed universe -- one row per sector or
-per ticker -- not by the number of bars or articles, so one task ranks it.
+Global ranks (sectors by market cap, tickers by return) are computed with
+``functions.ranking.global_rank``, which never gathers the table into one task.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from marketlens.context import RunContext
 from marketlens.functions.columns import (date_lit, exact_mean, exact_sum, mean_of_units,
                                           ts_lit)
+from marketlens.functions.ranking import global_rank
 from marketlens.operators.clean import published_ts
 from marketlens.operators.merge import latest_per_key
 
@@ -155,9 +155,8 @@ def sector_rankings(summary: DataFrame, ctx: RunContext) -> DataFrame:
     ties share a rank and null totals come last.
     """
     agg = summary.groupBy("sector").agg(*_sector_aggregates())
-    w = Window.orderBy(F.col("total_market_cap_billions").desc_nulls_last())
-    return agg.select(*SECTOR_COLUMNS[:-1], F.rank().over(w).cast("int").alias("sector_rank"),
-                      ts_lit(ctx.now).alias("processed_at"))
+    ranked = global_rank(agg, "total_market_cap_billions", "sector_rank")
+    return ranked.select(*SECTOR_COLUMNS, ts_lit(ctx.now).alias("processed_at"))
 
 
 def sector_rankings_by_day(history: DataFrame, ctx: RunContext) -> DataFrame:
@@ -197,9 +196,8 @@ def mover_type(ret: Column) -> Column:
 
 def top_movers(summary: DataFrame, ctx: RunContext) -> DataFrame:
     """Every ticker ranked by daily return (ties share, nulls last) with its mover type."""
-    w = Window.orderBy(F.col("daily_return_pct").desc_nulls_last())
-    return summary.select(
-        F.rank().over(w).cast("int").alias("return_rank"),
+    return global_rank(summary, "daily_return_pct", "return_rank").select(
+        "return_rank",
         "ticker", "name", "sector", "close", "daily_return_pct", "price_range", "volume",
         mover_type(F.col("daily_return_pct")).alias("mover_type"),
         "avg_sentiment_score", "snapshot_date", ts_lit(ctx.now).alias("processed_at"))
