@@ -54,6 +54,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return latest_per_key(merged, keys, order)
 
 
+def touched_slice(target: DataFrame, batch: DataFrame, by: str) -> DataFrame:
+    """The rows of ``target`` in the ``by`` partitions the batch touches.
+
+    A semi-join on the partition column: on a table partitioned by ``by``,
+    dynamic partition pruning limits the scan to those partitions.
+    """
+    return target.join(batch.select(by).distinct(), by, "left_semi")
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                      order: Sequence[Column | str]) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``target`` (null-safe), one per key.

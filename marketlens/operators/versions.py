@@ -95,7 +95,7 @@ def live_counts(history: DataFrame, last_version: int, alias: str,
               .unionByName(h.filter(F.col("valid_to").isNotNull())
                            .select(F.col("valid_to").alias("version"), F.lit(-1).alias("d")))
               .groupBy("version").agg(F.sum("d").alias("d")))
-    return _cumulative(deltas, last_version, alias)
+    return cumulative_counts(deltas, last_version, alias)
 
 
 def first_seen_counts(rows: DataFrame, keys: Sequence[str], last_version: int,
@@ -103,10 +103,10 @@ def first_seen_counts(rows: DataFrame, keys: Sequence[str], last_version: int,
     """Distinct keys (nulls equal) seen at or before each version 1..last."""
     firsts = rows.groupBy(*keys).agg(F.min("version").alias("version"))
     deltas = firsts.groupBy("version").agg(F.count(F.lit(1)).alias("d"))
-    return _cumulative(deltas, last_version, alias)
+    return cumulative_counts(deltas, last_version, alias)
 
 
-def _cumulative(deltas: DataFrame, last_version: int, alias: str) -> DataFrame:
+def cumulative_counts(deltas: DataFrame, last_version: int, alias: str) -> DataFrame:
     spark = deltas.sparkSession
     grid = spark.range(1, last_version + 1).select(F.col("id").alias("version"))
     w = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators import analytics, ingest
-from marketlens.plans.layers import Layers, latest_run_date
+from marketlens.plans.layers import Layers, bronze_companies_from, latest_run_date
+from marketlens.session import new_work_dir
+from marketlens.sources.tables import TableStore
 
 
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +39,37 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
                                      land.news_deliveries)
 
 
-def evolve_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze companies keyed rows with ``ticker_root``, a field only later payloads carry."""
+def evolve_profile_schema(spark: SparkSession, data_dir: str,
+                          new_field: str = "ticker_root") -> DataFrame:
+    """Bronze companies gain a payload field that only later runs carry (``ticker_root``).
+
+    Rows written before the field first appears are stored without the column;
+    rows from that batch on are appended with it. Old rows are never rewritten:
+    reading the table merges the schemas and shows null for them.
+    """
+    from marketlens.operators import versions
+
     layers = Layers(spark, data_dir)
-    return layers.bronze_companies.select(
-        "ticker", "run_date", F.get_json_object("raw_json", "$.ticker_root").alias("ticker_root"))
+    land = layers.landing
+    batches = versions.batch_order(land.profile_responses, land.bar_responses,
+                                   land.news_deliveries)
+    flat = versions.with_version(
+        layers.flat_profiles.withColumn(new_field,
+                                        F.get_json_object("raw_json", f"$.{new_field}")),
+        versions.checked_broadcast(batches, versions.MAX_BATCHES))
+    first = flat.filter(F.col(new_field).isNotNull()).agg(F.min("version")).first()[0]
+    bronze = bronze_companies_from(flat)
+    store = TableStore(spark, new_work_dir(spark, "profiles-evolve"))
+    if first is None:
+        store.overwrite("bronze_companies", bronze.drop("version", new_field))
+    else:
+        old = bronze.filter(F.col("version") < first)
+        store.overwrite("bronze_companies", old.drop("version", new_field))
+        store.append("bronze_companies", bronze.filter(F.col("version") >= first).drop("version"))
+    stored = store.read("bronze_companies")
+    if new_field not in stored.columns:
+        stored = stored.withColumn(new_field, F.lit(None).cast("string"))
+    return stored.select("ticker", "run_date", new_field)
 
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:

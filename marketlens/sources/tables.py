@@ -100,3 +100,43 @@ class TableStore:
     def rollback(self, name: str, version: int) -> int:
         """Make the table as of ``version`` the newest version again (a new full write)."""
         return self.overwrite(name, self.read(name, version))
+
+    # -- date-partitioned tables ------------------------------------------
+    # Keyed tables whose key holds a date (bronze prices by snapshot date,
+    # bronze companies by run date) are stored partitioned by that date. A merge
+    # then reads and rewrites only the dates a batch touches instead of the
+    # whole table.
+
+    def _current(self, name: str) -> str:
+        return f"{self.table_path(name)}/current"
+
+    def has_partitions(self, name: str) -> bool:
+        return self._fs.exists(self._Path(self._current(name)))
+
+    def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The whole partitioned table (empty with ``schema`` before its first write)."""
+        if not self.has_partitions(name):
+            if schema is None:
+                raise FileNotFoundError(f"table {name!r} has no partitions yet")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self._current(name))
+
+    def replace_partitions(self, name: str, df: DataFrame, by: str) -> None:
+        """Replace exactly the ``by`` partitions present in ``df`` with its rows.
+
+        ``df`` may read the table itself: it is first staged in a folder of its
+        own, and only then copied over the touched partitions with Spark's dynamic
+        partition overwrite. The staging folder, made by this call, is removed.
+        """
+        import uuid
+
+        staging = f"{self.table_path(name)}/_staging-{uuid.uuid4().hex}"
+        df.write.partitionBy(by).parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (staged.select(*[c for c in df.columns]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(by)
+         .parquet(self._current(name)))
+        self._fs.delete(self._Path(staging), True)

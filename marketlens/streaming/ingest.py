@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schemas
 from marketlens.operators import ingest
-from marketlens.operators.merge import insert_if_absent, upsert
+from marketlens.operators.merge import insert_if_absent, touched_slice, upsert
 from marketlens.plans.layers import NEWS_KEYS, NEWS_ORDER, PRICE_KEYS, PRICE_ORDER
 from marketlens.sources.tables import TableStore
 
@@ -61,11 +61,13 @@ def merge_bar_batch(store: TableStore, batch: DataFrame) -> None:
 
     Because the winner is chosen by ingestion time, not arrival, a late
     re-delivery of an old run date replaces that date's row, and replaying a
-    micro-batch changes nothing.
+    micro-batch changes nothing. Only the snapshot dates the micro-batch touches
+    are read and rewritten.
     """
     flat = ingest.dedupe_bars_within_batch(ingest.flatten_bars(batch))
-    target = store.read(BRONZE_PRICES, schema=schemas.BRONZE_PRICES)
-    store.overwrite(BRONZE_PRICES, upsert(target, flat, PRICE_KEYS, PRICE_ORDER))
+    target = store.read_partitioned(BRONZE_PRICES, schemas.BRONZE_PRICES)
+    merged = upsert(touched_slice(target, flat, "snapshot_date"), flat, PRICE_KEYS, PRICE_ORDER)
+    store.replace_partitions(BRONZE_PRICES, merged, "snapshot_date")
 
 
 def stream_bars(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
@@ -73,4 +75,4 @@ def stream_bars(spark: SparkSession, landing_dir: str, store: TableStore, checkp
     """Consume every bar response file landed so far into bronze prices; returns bronze prices."""
     _run(_source(spark, landing_dir, schemas.BAR_RESPONSES, max_files),
          lambda df, _epoch: merge_bar_batch(store, df), checkpoint, max_files)
-    return store.read(BRONZE_PRICES, schema=schemas.BRONZE_PRICES)
+    return store.read_partitioned(BRONZE_PRICES, schemas.BRONZE_PRICES)
