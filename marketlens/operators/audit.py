@@ -84,3 +84,35 @@ def write_activity(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union([df.agg(F.count(F.lit(1)).alias("row_count"), F.max(ts).alias("last_write"))
                    .select(F.lit(name).alias("table_name"), "row_count", "last_write")
                    for name, (df, ts) in tables.items()])
+
+
+def feed_coverage(landed: Mapping[str, DataFrame], rejected: DataFrame,
+                  active: DataFrame) -> DataFrame:
+    """Per feed and batch: landed, counted and rejected rows, and active tickers not delivered.
+
+    ``landed`` maps a feed name to its landing rows (``batch_id``, ``run_date``,
+    ``ticker``); ``rejected`` holds the quarantined rows with their ``feed``;
+    ``active`` lists the tickers the feeds should fetch. A ticker counts as
+    delivered when the batch landed any row for it, whatever its status.
+    """
+    n_active = active.select("ticker").distinct().count()
+    wanted = active.select("ticker").distinct()
+    parts = []
+    for feed, rows in landed.items():
+        landed_n = rows.groupBy("batch_id").agg(
+            F.min("run_date").alias("run_date"), F.count(F.lit(1)).alias("landed_rows"),
+            F.count_distinct("ticker").alias("tickers_requested"))
+        rejected_n = (rejected.filter(F.col("feed") == feed).groupBy("batch_id")
+                      .agg(F.count(F.lit(1)).alias("_rejected")))
+        delivered = (rows.select("batch_id", "ticker").distinct()
+                     .join(wanted, "ticker", "left_semi")
+                     .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_active_delivered")))
+        bad = F.coalesce("_rejected", F.lit(0))
+        parts.append(
+            landed_n.join(rejected_n, "batch_id", "left").join(delivered, "batch_id", "left")
+            .select(F.lit(feed).alias("feed"), "batch_id", "run_date", "landed_rows",
+                    (F.col("landed_rows") - bad).alias("counted_rows"),
+                    bad.alias("rejected_rows"), "tickers_requested",
+                    (F.lit(n_active) - F.coalesce("_active_delivered", F.lit(0)))
+                    .alias("active_missing")))
+    return _union(parts)

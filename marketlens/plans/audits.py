@@ -124,3 +124,19 @@ def table_as_of(spark: SparkSession, data_dir: str, version: int = AS_OF_VERSION
     store.overwrite("bronze_prices_history", closed.unionByName(rolled))
     current = versions.as_of(store.read("bronze_prices_history"), latest + 1)
     return current.select(*[f.name for f in schemas.BRONZE_PRICES.fields])
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and batch: what landed, what was usable, and which active tickers are missing.
+
+    A quiet gap in a feed (an expired key, a renamed ticker, an endpoint down for
+    one run) shows up here the day it happens rather than as a stale gold table.
+    """
+    land = Layers(spark, data_dir).landing
+    key = ["batch_id", "run_date", "ticker"]
+    rejected = ingest.rejected_responses(land.profile_responses, land.bar_responses,
+                                         land.news_deliveries)
+    landed = {"profiles": land.profile_responses.select(*key),
+              "bars": land.bar_responses.select(*key),
+              "news": land.news_deliveries.select(*key)}
+    return audit.feed_coverage(landed, rejected, land.ticker_registry.filter(F.col("active")))
