@@ -53,12 +53,21 @@ def watchlist_removes(calls: DataFrame) -> DataFrame:
         F.col("watchlist_name").alias("name"), _call_order().alias("_order"))
 
 
-def apply_removes(entries: DataFrame, removes: DataFrame) -> DataFrame:
+def apply_removes(entries: DataFrame, removes: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Entries that no later matching remove call deletes.
 
-    A remove without a list name (null or '') clears the ticker from all of the
-    user's lists; with a name, from lists equal to it ignoring case.
+    With ``ignore_case`` (the default), a remove without a list name (null or '')
+    clears the ticker from all of the user's lists; with a name, from lists
+    equal to it ignoring case. Without it, a remove names exactly one list, the
+    default list when no name is given, compared exactly.
     """
+    if not ignore_case:
+        removes = removes.withColumn("name", F.coalesce("name", F.lit(DEFAULT_WATCHLIST)))
+        named = (removes.groupBy("user_email", "ticker", F.col("name").alias("watchlist"))
+                 .agg(F.max("_order").alias("_rm")))
+        kept = (entries.join(named, ["user_email", "ticker", "watchlist"], "left")
+                .filter(F.coalesce(F.col("_rm") < F.col("_order"), F.lit(True))))
+        return kept.drop("_rm")
     unnamed = F.col("name").isNull() | (F.col("name") == "")
     all_lists = (removes.filter(unnamed).groupBy("user_email", "ticker")
                  .agg(F.max("_order").alias("_rm_all")))
@@ -73,9 +82,9 @@ def apply_removes(entries: DataFrame, removes: DataFrame) -> DataFrame:
     return kept.drop("_list", "_rm_all", "_rm_one")
 
 
-def watchlist_state(calls: DataFrame) -> DataFrame:
+def watchlist_state(calls: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Surviving watchlist entries after replaying add and remove calls in time order."""
-    kept = apply_removes(watchlist_adds(calls), watchlist_removes(calls))
+    kept = apply_removes(watchlist_adds(calls), watchlist_removes(calls), ignore_case)
     return kept.select("id", "user_email", "watchlist", "ticker", "added_at")
 
 

@@ -84,8 +84,10 @@ def top_movers_answers(calls: DataFrame, movers: DataFrame, variant: str = "rank
     """Up to ``limit`` gainers and ``limit`` losers per get_top_movers call.
 
     ``ranked`` takes each side in stored rank order (so the losers listed are the
-    mildest); ``extremes`` takes the strongest gainers and the worst losers.
-    FLAT rows never appear. The limit is clamped to 1..25, null meaning 5.
+    mildest); ``extremes`` takes the strongest gainers and the worst losers;
+    ``head`` splits only the first ``2 x limit`` rows of the stored ranking, so
+    losers can be missing altogether. FLAT rows never appear. The limit is
+    clamped to 1..25, null meaning 5.
     """
     lo, hi, default = MOVERS_LIMIT
     req = (calls_of(calls, "get_top_movers")
@@ -93,6 +95,19 @@ def top_movers_answers(calls: DataFrame, movers: DataFrame, variant: str = "rank
     cols = ["return_rank", "ticker", "name", "close", "daily_return_pct", "mover_type",
             "avg_sentiment_score"]
     m = movers.select(*cols)
+    if variant == "head":
+        order = [F.col("return_rank").asc(), F.col("ticker").asc()]
+        head = _first_n(m, order, 2 * hi)
+        slots = req.select("call_id", "lim",
+                           F.explode(F.sequence(F.lit(1), F.col("lim") * 2)).alias("pos"))
+        picked = (slots.join(F.broadcast(head), "pos")
+                  .filter(F.col("mover_type") != "FLAT")
+                  .withColumn("side", F.when(F.col("mover_type") == "GAINER", "gainers")
+                              .otherwise("losers")))
+        w = Window.partitionBy("call_id", "side").orderBy("pos")
+        return (picked.withColumn("_n", F.row_number().over(w))
+                .filter(F.col("_n") <= F.col("lim"))
+                .select("call_id", "side", *cols))
     if variant == "ranked":
         gain_order = [F.col("return_rank").asc(), F.col("ticker").asc()]
         lose_order = gain_order
@@ -128,6 +143,31 @@ def sector_rankings_live(registry: DataFrame, summary: DataFrame,
         F.sum("news_count").alias("total_news_count"))
 
 
+def sector_rankings_answers(calls: DataFrame, stored: DataFrame, live: DataFrame) -> DataFrame:
+    """Per get_sector_rankings call, the stored sector table as JSON, in rank order.
+
+    When the stored table is empty the live totals answer instead (by sector).
+    Each table holds one row per sector and folds into one JSON value; the
+    better of the two is joined to the calls on the tool name.
+    """
+    cols = ["sector", "ticker_count", "total_market_cap_billions", "avg_daily_return_pct",
+            "avg_sentiment_score", "total_news_count"]
+    tool = F.lit("get_sector_rankings").alias("tool")
+    stored_json = stored.agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct("sector_rank", *cols)))).alias("answer"),
+        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 0).select(
+        tool, F.lit(0).alias("_prio"), F.lit("stored").alias("source"), "answer")
+    live_json = live.agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct(*cols)))).alias("answer")).select(
+        tool, F.lit(1).alias("_prio"), F.lit("live").alias("source"), "answer")
+    best = (stored_json.unionByName(live_json).groupBy("tool")
+            .agg(F.min_by(F.struct("source", "answer"), "_prio").alias("_best"))
+            .select("tool", "_best.source", "_best.answer"))
+    req = calls_of(calls, "get_sector_rankings").select("call_id", "tool")
+    # ``best`` is a single row: broadcast on the tool name.
+    return req.join(F.broadcast(best), "tool").select("call_id", "source", "answer")
+
+
 def direction(ret: Column) -> Column:
     return F.when(ret > 0, "UP").when(ret < 0, "DOWN").otherwise("FLAT")
 

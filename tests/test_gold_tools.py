@@ -176,3 +176,30 @@ def test_compare_tickers_dedupes_and_ranks(spark):
                                          tickers=["a", "B", "b", "", None, "zz", "c"])], CALLS)
     got = {r.ticker: r.compare_rank for r in research.compare_tickers(calls, s).collect()}
     assert got == {"B": 1, "A": 2, "C": 3}
+
+
+def test_top_movers_head_variant_and_sector_fallback(spark):
+    rows = [(1, "G1", "g", 1.0, 3.0, "GAINER", 0.0), (2, "G2", "g", 1.0, 2.0, "GAINER", 0.0),
+            (3, "G3", "g", 1.0, 1.0, "GAINER", 0.0), (4, "F", "f", 1.0, 0.0, "FLAT", 0.0),
+            (5, "L1", "l", 1.0, -1.0, "LOSER", 0.0)]
+    movers = spark.createDataFrame(rows, "return_rank int, ticker string, name string, "
+                                         "close double, daily_return_pct double, "
+                                         "mover_type string, avg_sentiment_score double")
+    calls = spark.createDataFrame([_call(1, "get_top_movers", result_limit=2),
+                                   _call(2, "get_top_movers", result_limit=3),
+                                   _call(3, "get_sector_rankings")], CALLS)
+    head = research.top_movers_answers(calls, movers, "head").collect()
+    assert sorted(r.ticker for r in head if r.call_id == 1) == ["G1", "G2"]
+    assert sorted(r.ticker for r in head if r.call_id == 2) == ["G1", "G2", "G3", "L1"]
+
+    stored = spark.createDataFrame([], "sector_rank int, sector string, ticker_count long, "
+                                       "total_market_cap_billions double, "
+                                       "avg_daily_return_pct double, avg_sentiment_score double, "
+                                       "total_news_count long")
+    live = spark.createDataFrame([("Tech", 2, 3.5, 1.0, 0.1, 4)],
+                                 "sector string, ticker_count long, "
+                                 "total_market_cap_billions double, avg_daily_return_pct double, "
+                                 "avg_sentiment_score double, total_news_count long")
+    ans = research.sector_rankings_answers(calls, stored, live).collect()
+    assert [(a.call_id, a.source) for a in ans] == [(3, "live")]
+    assert '"sector":"Tech"' in ans[0].answer

@@ -130,3 +130,14 @@ def test_duplicate_keys_and_recent_writes(spark):
     assert dups == [(U1, "W", None, 3), (U1, "W", "A", 2)]
     recent = audit.recent_writes({"watchlists": (watch, "added_at")}, n=2).collect()
     assert sorted(r.id for r in recent) == [5, 6]
+
+
+def test_exact_name_removal_variant(spark):
+    calls = spark.createDataFrame([
+        _call(1, 1, "add_to_watchlist", ticker="abc"),
+        _call(2, 2, "add_to_watchlist", ticker="abc", watchlist_name="Tech"),
+        _call(3, 3, "remove_from_watchlist", ticker="abc", watchlist_name="TECH"),
+        _call(4, 4, "remove_from_watchlist", ticker="abc"),
+    ], CALLS)
+    got = sorted(r.id for r in records.watchlist_state(calls, ignore_case=False).collect())
+    assert got == [2]
