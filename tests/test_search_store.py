@@ -50,15 +50,13 @@ def test_similarity_search_matches_brute_force(spark):
         assert [a for _, a, _ in mine] == [a for a, _ in want]
         assert all(abs(s - w) < 1e-9 for (_, _, s), (_, w) in zip(mine, want))
 
-    approx = search.approx_similarity_search(docs, queries, cells=6, probes=3).collect()
-    hits = total = 0
+    # Cell pruning only skips cells that cannot reach a query's k-th score, so it
+    # returns the exact answer even when the first pass probes a single cell.
+    approx = search.approx_similarity_search(docs, queries, cells=6, probes=1).collect()
     for j in range(len(qv)):
-        want = {a for a, _ in _brute(dv, ids, qv[j], [5, 1, 3, 20, 2][j])}
-        mine = [r for r in approx if r.call_id == 100 + j]
-        assert len({r.article_id for r in mine}) == len(mine) <= len(want)
-        hits += len(want & {r.article_id for r in mine})
-        total += len(want)
-    assert hits / total >= 0.6
+        want = [a for a, _ in _brute(dv, ids, qv[j], [5, 1, 3, 20, 2][j])]
+        mine = sorted((r.hit_rank, r.article_id) for r in approx if r.call_id == 100 + j)
+        assert [a for _, a in mine] == want
 
 
 def test_keyword_and_title_search(spark):
