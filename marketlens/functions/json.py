@@ -26,14 +26,16 @@ def with_parsed(df: DataFrame, text: str, names: Sequence[str], prefix: str,
     """``keep`` columns plus ``<prefix><field>`` for each field and ``<prefix>ok``.
 
     ``<prefix>ok`` is true when the text is a JSON object. Null text gives a row
-    with ``ok`` false, so no landing row is lost.
+    with ``ok`` false, so no landing row is lost. The parse result is exploded
+    as one struct, so each document is parsed exactly once.
     """
     parsed = parse_text_fields(F.col(text), names)
-    fields = [parsed[n].alias(f"{prefix}{n}") for n in names]
-    ok = (parsed.isNotNull() & parsed[CORRUPT].isNull()
-          & F.ltrim(F.col(text)).startswith("{")).alias(f"{prefix}ok")
-    packed = F.array(F.struct(*fields, ok))
-    return df.select(*keep, F.inline(packed))
+    exploded = df.select(*keep, F.col(text).alias("_text"),
+                         F.inline_outer(F.array(parsed)))
+    ok = (F.col("_text").isNotNull() & F.col(CORRUPT).isNull()
+          & F.coalesce(F.ltrim("_text").startswith("{"), F.lit(False)))
+    return exploded.select(*keep, *[F.col(n).alias(f"{prefix}{n}") for n in names],
+                           ok.alias(f"{prefix}ok"))
 
 
 def is_object_text(c: Column) -> Column:
