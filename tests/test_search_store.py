@@ -117,3 +117,16 @@ def test_table_store_versions_and_rollback(spark):
     assert store.latest_version("t") == 4
     empty = store.read("missing", schema="id long")
     assert empty.count() == 0
+
+
+def test_batch_encoder_plugs_into_embed_documents(spark):
+    def encode(texts):
+        # A stand-in encoder for the test: letter counts of a few characters.
+        return np.array([[t.count(c) for c in "aeio"] for t in texts], dtype=np.float64)
+
+    docs = spark.createDataFrame([("a", "banana"), ("b", "xyz"), ("c", None)],
+                                 "article_id string, search_text string")
+    out = {r.article_id: r.vector for r in search.embed_documents(
+        docs, search.batch_encoder(encode, 4), model="letters").collect()}
+    assert out["b"] is None and out["c"] is None
+    assert abs(out["a"][0] - 1.0) < 1e-6 and out["a"][1:] == [0.0, 0.0, 0.0]
