@@ -98,6 +98,7 @@ T0 = dt.datetime(2026, 11, 30, 22, 0)
 
 
 def _call(call_id, tool, **kw):
+    # Tool calls and the e-mail address are made up for the test.
     base = dict(call_id=call_id, session_id="s", user_email="u@example.test", called_at=T0,
                 tool=tool, ticker=None, tickers=None, watchlist_name=None, body=None,
                 agent_model=None, threshold_pct=None, result_limit=None, query=None)

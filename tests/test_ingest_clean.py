@@ -25,6 +25,7 @@ def _profile(**fields):
 
 
 def test_flatten_profiles_defaults_and_skips(spark):
+    # Payloads are made up for the test; EEE is deliberately truncated JSON.
     rows = [
         ("b1", D1, T1, "AAA", 200, _profile(market_cap=0, list_date=..., active=...)),
         ("b1", D1, T1, "BBB", 200, _profile(sic_code=None, active=None)),
@@ -111,6 +112,7 @@ def _article(aid, title, sentiment="Positive", **kw):
 
 
 def test_news_first_seen_and_silver_order(spark):
+    # Articles are made up for the test; the second CCC row is deliberately broken JSON.
     rows = [
         ("b1", D1, T1, "AAA", _article("n1", "First")),
         ("b2", D2, T2, "AAA", _article("n1", "Edited title")),
