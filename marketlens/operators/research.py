@@ -181,7 +181,7 @@ def flag_price_moves(calls: DataFrame, summary: DataFrame, sentiment: DataFrame)
     """
     req = (calls_of(calls, "flag_price_moves")
            .filter(F.col("ticker").isNull() | (F.col("ticker") == ""))
-           .select("call_id", parse_threshold("threshold_pct").alias("threshold_pct")))
+           .select("call_id", parse_threshold("threshold_pct", DEFAULT_THRESHOLD_PCT).alias("threshold_pct")))
     moves = (summary.filter(F.col("daily_return_pct").isNotNull())
              .select("ticker", "name", "close", "daily_return_pct",
                      F.abs("daily_return_pct").alias("_abs")))
@@ -203,7 +203,7 @@ def check_price_moves(calls: DataFrame, summary: DataFrame) -> DataFrame:
     req = (calls_of(calls, "flag_price_moves")
            .filter(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
            .select("call_id", upper_ticker("ticker").alias("requested"),
-                   parse_threshold("threshold_pct").alias("threshold_pct")))
+                   parse_threshold("threshold_pct", DEFAULT_THRESHOLD_PCT).alias("threshold_pct")))
     s = summary.select("ticker", "daily_return_pct")
     j = req.join(s, req["requested"] == s["ticker"], "left")
     found = s["ticker"].isNotNull()

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.context import RunContext
 from marketlens.operators import clean, ingest, versions
-from marketlens.operators.changes import COMPANIES, NEWS, PRICES, CapturedTable, rewrite_events
+from marketlens.operators.changes import COMPANIES, PRICES, CapturedTable, rewrite_events
 from marketlens.operators.changes import snapshot_events as snapshot_rows
-from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, NEWS_KEYS, NEWS_ORDER,
-                                     PRICE_KEYS, PRICE_ORDER, Layers, bronze_news_from)
+from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, PRICE_KEYS, PRICE_ORDER, Layers,
+                                     bronze_news_from)
 
 PRICE_COMPARE = ["open", "high", "low", "close", "volume", "vwap", "transactions",
                  "daily_return_pct", "price_range", "is_up_day"]

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from marketlens.context import RunContext
 from marketlens.operators import search
