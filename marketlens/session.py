@@ -55,12 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
     created and registered as the checkpoint dir.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = registered
     if not configured:
         configured = tempfile.mkdtemp(prefix="marketlens-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if not registered:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
