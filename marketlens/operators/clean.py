@@ -21,8 +21,6 @@ PUBLISHED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 COMPANY_COLUMNS = ["ticker", "run_date", "ingested_at", "name", "exchange", "market_cap",
                    "description", "homepage_url", "total_employees", "list_date", "sic_code",
                    "sic_description", "locale", "currency_name", "active", "type"]
-PRICE_COLUMNS = ["ticker", "run_date", "snapshot_date", "ingested_at", "open", "high", "low",
-                 "close", "volume", "vwap", "transactions"]
 NEWS_COLUMNS = ["article_id", "ticker", "run_date", "ingested_at", "title", "author",
                 "published_utc", "article_url", "description", "keywords", "publisher_name"]
 

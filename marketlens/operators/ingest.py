@@ -64,13 +64,6 @@ def flatten_profiles(landing: DataFrame) -> DataFrame:
     )
 
 
-def profile_extra_fields(landing: DataFrame, fields: list[str]) -> DataFrame:
-    """Payload fields outside the bronze schema (e.g. ``ticker_root``), per counted response."""
-    counted = _profile_envelopes(landing).filter("_counted")
-    return counted.select(*LINEAGE, *[
-        F.get_json_object("_e_results", f"$.{f}").alias(f) for f in fields])
-
-
 # --- bars ---------------------------------------------------------------------
 
 def _bar_envelopes(landing: DataFrame) -> DataFrame:

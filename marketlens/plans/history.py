@@ -54,9 +54,6 @@ class History:
         row = self.batches.filter(F.col("version") == version).first()
         return row.asDict()
 
-    def ctx_at(self, version: int) -> RunContext:
-        return RunContext(run_date=self.version_of(version)["run_date"], now=self.ctx.now)
-
     # bronze ------------------------------------------------------------------
     @cached_property
     def bronze_prices(self) -> DataFrame:
@@ -107,9 +104,6 @@ class History:
                                  keep=("valid_from", "valid_to", *keep))
 
     # tables as of a version ----------------------------------------------
-    def bronze_prices_as_of(self, version: int) -> DataFrame:
-        return versions.as_of(self.bronze_prices, version)
-
     def silver_at(self, table: CapturedTable, version: int) -> DataFrame:
         if table is COMPANIES:
             return versions.as_of(self.silver_companies, version)

@@ -103,9 +103,3 @@ RESEARCH_NOTES = struct(("id", L), ("user_email", S), ("ticker", S), ("note", S)
 ANALYSIS_REPORTS = struct(("id", L), ("user_email", S), ("ticker", S), ("report_text", S),
                           ("agent_model", S), ("generated_at", TS))
 
-# Bronze keys: the grain each merge keeps unique.
-BRONZE_KEYS = {
-    "companies": ("ticker", "run_date"),
-    "prices": ("ticker", "snapshot_date"),
-    "news": ("article_id", "ticker"),
-}
