@@ -78,24 +78,37 @@ class TableStore:
         start = max(i for i, (_, k) in enumerate(chosen) if k == "full") \
             if any(k == "full" for _, k in chosen) else 0
         paths = [self._version_path(name, v, k) for v, k in chosen[start:]]
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("mergeSchema", "true").parquet(*paths)
+        out = None
+        for path in paths:
+            # Each version folder is its own partition root; columns a later
+            # segment added read as null in earlier ones.
+            reader = self.spark.read.option("mergeSchema", "true")
+            if schema is not None:
+                reader = reader.schema(schema)
+            part = reader.parquet(path)
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+        return out
 
     # -- writes -----------------------------------------------------------
-    def _write(self, name: str, df: DataFrame, kind: str) -> int:
+    def _write(self, name: str, df: DataFrame, kind: str, partition_by: str | None) -> int:
         version = self.latest_version(name) + 1
-        df.write.mode("errorifexists").parquet(self._version_path(name, version, kind))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self._version_path(name, version, kind))
         return version
 
-    def overwrite(self, name: str, df: DataFrame) -> int:
+    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
         """Commit ``df`` as the table's next full version; returns the version."""
-        return self._write(name, df, "full")
+        return self._write(name, df, "full", partition_by)
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Commit ``df``'s rows as an append segment; returns the version."""
-        return self._write(name, df, "append")
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
+        """Commit ``df``'s rows as an append segment; returns the version.
+
+        ``partition_by`` lays the segment out by a column, so reads filtering on
+        it skip whole folders.
+        """
+        return self._write(name, df, "append", partition_by)
 
     def rollback(self, name: str, version: int) -> int:
         """Make the table as of ``version`` the newest version again (a new full write)."""
