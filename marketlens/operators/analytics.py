@@ -239,3 +239,23 @@ def recent_news_window(bronze_news: DataFrame, as_of: dt.date, days: int = 7,
     return (rows.withColumn("news_rank", F.row_number().over(w))
             .filter(F.col("news_rank") <= n)
             .select("ticker", "article_id", "published_ts", F.col("news_rank").cast("int")))
+
+
+def publisher_sentiment(news: DataFrame) -> DataFrame:
+    """Per publisher and week of publication: articles and their sentiment mix.
+
+    Weeks start on Monday (``date_trunc('week')``); articles without a parsed
+    publication time are left out. A publisher carrying a large share of the
+    news is handled by partial aggregation before the shuffle.
+    """
+    s = F.col("sentiment")
+    n = F.count(F.lit(1))
+    return (news.filter(F.col("published_ts").isNotNull())
+            .groupBy("publisher_name",
+                     F.to_date(F.date_trunc("week", "published_ts")).alias("week_start"))
+            .agg(n.alias("article_count"),
+                 F.count_if(s == "positive").alias("positive_count"),
+                 F.count_if(s == "negative").alias("negative_count"),
+                 F.count_if(s == "neutral").alias("neutral_count"),
+                 mean_of_units(F.sum(sentiment_score(s) * 10_000), n, 4)
+                 .alias("avg_sentiment_score")))

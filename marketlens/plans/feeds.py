@@ -141,3 +141,8 @@ def recent_news_window(spark: SparkSession, data_dir: str, as_of: dt.date | None
     if as_of is None:
         as_of = latest_run_date(layers.landing.news_deliveries)
     return analytics.recent_news_window(layers.bronze_news, as_of, days, n)
+
+
+def publisher_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly article count and sentiment mix per publisher, to spot a source whose tone drifts."""
+    return analytics.publisher_sentiment(Layers(spark, data_dir).silver_news)
