@@ -116,3 +116,30 @@ def feed_coverage(landed: Mapping[str, DataFrame], rejected: DataFrame,
                     (F.lit(n_active) - F.coalesce("_active_delivered", F.lit(0)))
                     .alias("active_missing")))
     return _union(parts)
+
+
+def stale_profiles(prices: DataFrame, companies: DataFrame, run_dates: DataFrame,
+                   max_runs_behind: int = 5) -> DataFrame:
+    """Per ticker with bars: how many runs its newest profile lags its newest bar.
+
+    ``run_dates`` holds every run date once; numbering them in order (one row per
+    run, so a bounded window) turns "runs between two dates" into a difference
+    of two looked-up ordinals -- equi-joins, no range join. A ticker without any
+    profile is stale with an unknown lag.
+    """
+    ordinals = run_dates.select("run_date").distinct().withColumn(
+        "_ord", F.row_number().over(Window.orderBy("run_date")))
+    bar = prices.groupBy("ticker").agg(F.max("snapshot_date").alias("latest_bar_date"))
+    prof = companies.groupBy("ticker").agg(F.max("run_date").alias("latest_profile_date"))
+    # One row per run date: bounded by the number of runs, safe to broadcast.
+    o_bar = F.broadcast(ordinals.select(F.col("run_date").alias("latest_bar_date"),
+                                        F.col("_ord").alias("_bar_ord")))
+    o_prof = F.broadcast(ordinals.select(F.col("run_date").alias("latest_profile_date"),
+                                         F.col("_ord").alias("_prof_ord")))
+    joined = (bar.join(prof, "ticker", "left")
+              .join(o_bar, "latest_bar_date", "left")
+              .join(o_prof, "latest_profile_date", "left"))
+    behind = (F.col("_bar_ord") - F.col("_prof_ord")).cast("int")
+    return joined.select("ticker", "latest_profile_date", "latest_bar_date",
+                         behind.alias("runs_behind"),
+                         F.coalesce(behind > max_runs_behind, F.lit(True)).alias("stale"))

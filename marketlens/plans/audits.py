@@ -140,3 +140,14 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
               "bars": land.bar_responses.select(*key),
               "news": land.news_deliveries.select(*key)}
     return audit.feed_coverage(landed, rejected, land.ticker_registry.filter(F.col("active")))
+
+
+def stale_profiles(spark: SparkSession, data_dir: str, max_runs_behind: int = 5) -> DataFrame:
+    """Tickers whose newest usable company profile lags their newest valid bar by runs."""
+    layers = Layers(spark, data_dir)
+    land = layers.landing
+    runs = (land.profile_responses.select("run_date")
+            .unionByName(land.bar_responses.select("run_date"))
+            .unionByName(land.news_deliveries.select("run_date")))
+    return audit.stale_profiles(layers.silver_prices, layers.bronze_companies, runs,
+                                max_runs_behind)
