@@ -44,8 +44,9 @@ def latest_run_date(*landings: DataFrame) -> dt.date:
 # Partitioning. A ticker has one profile and one bar per run, so hashing the
 # feeds by ticker alone spreads them evenly, and that one exchange serves every
 # later window (per batch and key, per key, per ticker) up to the gold summary.
-# News is hashed by article id: an article recurs only a few times (runs x
-# tickers mentioned), while a hot ticker may carry a third of all deliveries.
+# News is left to Spark: its keep-one-row-per-key window then gets a partial
+# top-1 before the shuffle, so even a key holding a large share of the deliveries
+# (copies, or articles whose id failed to parse) sends at most one row per task.
 def bronze_companies_from(flat: DataFrame) -> DataFrame:
     return latest_per_key(flat.repartition("ticker"), COMPANY_KEYS, COMPANY_ORDER)
 
@@ -56,7 +57,7 @@ def bronze_prices_from(flat: DataFrame) -> DataFrame:
 
 
 def bronze_news_from(flat: DataFrame) -> DataFrame:
-    return latest_per_key(flat.repartition("article_id"), NEWS_KEYS, NEWS_ORDER)
+    return latest_per_key(flat, NEWS_KEYS, NEWS_ORDER)
 
 
 class Layers:
