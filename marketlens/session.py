@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,22 +49,23 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for lineage cuts and stored tables.
+    """The folder all executors share, for lineage cuts and stored tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set -- a local session, as in tests -- a fresh temporary folder is
-    created and registered as the checkpoint dir.
+    It is ``spark.checkpoint.dir``, or else the context's checkpoint folder. Only a
+    local session may have neither: it gets a fresh temporary folder, since its
+    executors run on this machine. Any other master must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    registered = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = registered
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not registered:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured
+    if not context.getCheckpointDir():
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
