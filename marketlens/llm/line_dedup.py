@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.staging import stage
 from marketlens.llm.text import SPACES, ascii_lower, bind, whole
 from marketlens.session import new_work_dir
 
@@ -117,7 +118,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     """
     runs = index_lines(docs, new_work_dir(docs.sparkSession, "line-runs"), min_docs, min_chars,
                        batches, text, key)
-    shared = runs.keys().where(F.col("n_docs") >= min_docs)
+    # Stored, so that both sides of the next join are plain shuffles: Spark can then split the
+    # rows of a very common line over several tasks.
+    shared = stage(runs.keys().where(F.col("n_docs") >= min_docs), "shared-lines")
     dropped = (document_lines(docs, min_chars, text, key).join(shared, HASH)
                .where(F.col("doc_id") != F.col("keep_id"))
                .groupBy(F.col("doc_id").alias("_dropped_id"))
