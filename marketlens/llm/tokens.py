@@ -9,6 +9,7 @@ Texts in which white space meets white space are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -19,8 +20,11 @@ import pyarrow.compute as pc
 
 # White space that the word split below would treat differently from the library's own.
 _JOINED_SPACES = r"[ \n][ \n]|[\x00\t\r\v\f\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_CACHED_WORDS = 500_000
-_SLICE_BYTES = 16 << 20
+# A full stop or comma that ends a word is an id of its own, unless it follows anything else.
+_LOOSE_STOPS = r"(?:^|[^a-zA-Z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])[.,](?:[ \n]|$)"
+_CACHED_WORDS = 400_000
+# Texts are encoded in slices of about this size: a slice needs some 20 times as much memory.
+_SLICE_BYTES = 5 << 20
 
 
 class Encoder:
@@ -35,21 +39,25 @@ class Encoder:
         self._cache: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        cache = self._cache
-        unknown = [w for w in words if w not in cache]
-        if len(cache) + len(unknown) > _CACHED_WORDS:
-            cache.clear()
-            unknown = words
-        cache.update(zip(unknown, self._library(unknown)))
-        return [cache[w] for w in words]
+        """The ids of each word. A full cache stays as it is: it holds the frequent words."""
+        found = list(map(self._cache.get, words))
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        coded = self._library([words[i] for i in unknown])
+        for i, ids in zip(unknown, coded):
+            found[i] = ids
+        if len(self._cache) < _CACHED_WORDS:
+            self._cache.update((words[i], ids) for i, ids in zip(unknown, coded))
+        return found
 
     def _by_words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and where each text's ids end."""
         marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n\x00")
+        apart = pc.replace_substring(pc.replace_substring(marked, ",\x00", "\x00,\x00"), ".\x00", "\x00.\x00")
+        marked = pc.if_else(pc.match_substring_regex(texts, _LOOSE_STOPS), marked, apart)
         lists = pc.split_pattern(marked, "\x00")
         words = lists.flatten().dictionary_encode()
         coded = self._words(words.dictionary.to_pylist())
