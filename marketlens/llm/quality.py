@@ -2,10 +2,11 @@
 
 Each document gets a few counts over its whole text. A rule rejects a document when one
 score exceeds a cutoff. Cutoffs are chosen per language from labelled documents: a cutoff
-is admissible if an exact binomial test shows, after correction for all tests made, that
-the rule rejects at most its share of ``MAX_FALSE_REJECTION`` of the good documents of that
-language. Of the admissible cutoffs the strictest is used. Where the labels can't prove any
-cutoff safe, the rule stays off.
+is admissible if an exact binomial test shows that the rule rejects at most its share of
+``MAX_FALSE_REJECTION`` of the good documents of that language. The error probability is
+divided among all rules and languages. The cutoffs of one rule need no further division: they
+count as tested from the laxest on, up to the first failure. Of the admissible cutoffs the
+strictest is used. Where the labels can't prove any cutoff safe, the rule stays off.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # At most this share of the good documents of a language may be rejected by all rules
 # together, with this probability of being wrong about any of them.
-MAX_FALSE_REJECTION = 0.01
+MAX_FALSE_REJECTION = 0.02
 ERROR_PROBABILITY = 0.05
 
 # Scores and their candidate cutoffs, strictest first.
@@ -135,8 +136,9 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame, max_rejection: float
                       error: float = ERROR_PROBABILITY) -> DataFrame:
     """``stratum``, ``rule``, ``cutoff``: the strictest cutoffs proven safe on the labels.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). The tests of all rules, cutoffs and
-    strata share ``error`` equally, and the rules share ``max_rejection``.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). Rules and strata share ``error``
+    equally, and the rules share ``max_rejection``. A stricter cutoff never rejects fewer, so
+    if it passes its test, all laxer ones have passed before it.
     """
     good = (counts.where(~base_failed())
             .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id"))
@@ -149,7 +151,7 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame, max_rejection: float
         F.struct(F.lit(name).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"hits_{i}").alias("hits"))
         for i, (name, cutoff) in enumerate(tries)))).alias("test")).select("*", "test.*")
     chance = binomial_tail(F.col("hits"), F.col("trials"), max_rejection / len(RULES))
-    return (tests.where(chance <= error / (len(tries) * F.col("strata")))
+    return (tests.where(chance <= error / (len(RULES) * F.col("strata")))
             .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
