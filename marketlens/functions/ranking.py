@@ -5,8 +5,8 @@
 greater value, ties sharing a rank, nulls after all others -- as:
 
 1. rows per distinct value (partial, then final aggregation);
-2. the distinct values range-partitioned by value, so each partition holds one
-   contiguous slice of the order;
+2. cut values that split the distinct values into slices of about equal size. They
+   are computed once and then fixed, so a value's slice never depends on a rerun;
 3. each slice's row total, prefix-summed over the slices (one row per slice);
 4. within a slice, a running sum of the counts before each value.
 
@@ -25,12 +25,14 @@ def global_rank(df: DataFrame, value: str, alias: str, descending: bool = True,
 
     Descending by default; nulls always rank after every non-null value.
     """
-    spark = df.sparkSession
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranged = (counts.repartitionByRange(n_slices, key)
-              .withColumn("_slice", F.spark_partition_id()))
+    cuts = counts.agg(F.percentile_approx(value, [i / n_slices for i in range(1, n_slices)] or [0.5])).first()[0]
+    cuts = sorted(set(cuts or []))
+    ahead = (lambda cut: cut >= F.col(value)) if descending else (lambda cut: cut < F.col(value))
+    ranged = counts.withColumn("_slice", F.when(F.col(value).isNull(), len(cuts) + 1).otherwise(
+        F.size(F.filter(F.lit(cuts), ahead)) if cuts else F.lit(0)))
     within = Window.partitionBy("_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     totals = ranged.groupBy("_slice").agg(F.sum("_n").alias("_total"))

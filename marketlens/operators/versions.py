@@ -20,10 +20,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlens.operators.merge import order_columns
 
-# Upper bound of the number of daily batches held in the (broadcast) batch table.
-# One row per run: a decade of daily runs with re-deliveries stays far below it.
-MAX_BATCHES = 100_000
-
 
 def batch_order(*landings: DataFrame) -> DataFrame:
     """One row per batch: ``version`` (1..B in arrival order), run date, first and last ingestion.
@@ -43,17 +39,8 @@ def batch_order(*landings: DataFrame) -> DataFrame:
     return per_batch.withColumn("version", F.row_number().over(w).cast("long"))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Past the bound the DataFrame is returned as is and Spark plans a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_version(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Attach each row's batch version (the batch table is small and broadcast)."""
+    """Attach each row's batch version (Spark broadcasts the batch table while it is small)."""
     return rows.join(batches.select("batch_id", "version"), "batch_id", "inner")
 
 

@@ -56,7 +56,7 @@ def evolve_profile_schema(spark: SparkSession, data_dir: str,
     flat = versions.with_version(
         layers.flat_profiles.withColumn(new_field,
                                         F.get_json_object("raw_json", f"$.{new_field}")),
-        versions.checked_broadcast(batches, versions.MAX_BATCHES))
+        batches)
     first = flat.filter(F.col(new_field).isNotNull()).agg(F.min("version")).first()[0]
     bronze = bronze_companies_from(flat)
     store = TableStore(spark, new_work_dir(spark, "profiles-evolve"))

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketlens.context import RunContext
 from marketlens.operators import clean, ingest, versions
 from marketlens.operators.changes import COMPANIES, PRICES, CapturedTable, rewrite_events
 from marketlens.operators.changes import snapshot_events as snapshot_rows
-from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, PRICE_KEYS, PRICE_ORDER, Layers,
-                                     bronze_news_from)
+from marketlens.operators.merge import latest_per_key
+from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, NEWS_KEYS, NEWS_ORDER, PRICE_KEYS,
+                                     PRICE_ORDER, Layers)
 
 PRICE_COMPARE = ["open", "high", "low", "close", "volume", "vwap", "transactions",
                  "daily_return_pct", "price_range", "is_up_day"]
@@ -41,10 +42,9 @@ class History:
 
     @cached_property
     def batches(self) -> DataFrame:
-        """One row per batch (bounded by the number of runs), checked before broadcasting."""
-        b = versions.batch_order(*self._feed_landings).withColumn(
+        """One row per batch."""
+        return versions.batch_order(*self._feed_landings).withColumn(
             "commit_ts", F.col("last_ingested_at")).cache()
-        return versions.checked_broadcast(b, versions.MAX_BATCHES)
 
     @cached_property
     def last_version(self) -> int:
@@ -69,10 +69,14 @@ class History:
 
     @cached_property
     def bronze_news(self) -> DataFrame:
-        """News rows never change once inserted: each is current from its first batch on."""
-        first = versions.with_version(bronze_news_from(self.layers.flat_news), self.batches)
-        return (first.withColumnRenamed("version", "valid_from")
-                .withColumn("valid_to", F.lit(None).cast("long")))
+        """The earliest delivery of each article and ticker so far.
+
+        Batches can overlap in time, so a later batch may bring an earlier delivery and
+        replace the row. Each batch first keeps one row per key, which bounds common keys.
+        """
+        per_batch = latest_per_key(versions.with_version(self.layers.flat_news, self.batches),
+                                   [*NEWS_KEYS, "version"], NEWS_ORDER)
+        return versions.intervals(per_batch, NEWS_KEYS, NEWS_ORDER)
 
     # silver ------------------------------------------------------------------
     @cached_property
@@ -93,11 +97,22 @@ class History:
 
     @cached_property
     def silver_news_rows(self) -> DataFrame:
-        """Interval rows of the bronze news row each article shows; fields depend on the run."""
-        cands = clean.valid_news(self.bronze_news.withColumnRenamed("valid_from", "version")
-                                 .drop("valid_to"))
-        return versions.intervals(cands, ["article_id"],
-                                  [F.col("ingested_at").desc(), F.col("ticker").asc()])
+        """Interval rows of the bronze news row each article shows; fields depend on the run.
+
+        Whenever one of an article's bronze rows comes or goes, the choice is made anew among
+        those current from then on. An article has few such rows: one per ticker it mentions.
+        """
+        rows = clean.valid_news(self.bronze_news)
+        following = Window.partitionBy("article_id").orderBy("_from")
+        turns = (rows.select("article_id", F.explode(F.array("valid_from", "valid_to")).alias("_from"))
+                 .where(F.col("_from").isNotNull()).distinct()
+                 .withColumn("_to", F.lead("_from").over(following)))
+        current = rows.join(turns, "article_id").where(
+            (F.col("valid_from") <= F.col("_from"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_from"))))
+        chosen = latest_per_key(current, ["article_id", "_from"],
+                                [F.col("ingested_at").desc(), F.col("ticker").asc()])
+        return chosen.withColumns({"valid_from": F.col("_from"), "valid_to": F.col("_to")}).drop("_from", "_to")
 
     def silver_news_at(self, rows: DataFrame, run_date_col, keep=()) -> DataFrame:
         return clean.news_fields(rows, self.ctx, run_date=run_date_col,

@@ -37,7 +37,7 @@ def corpus_as_of(spark: SparkSession, data_dir: str, version: int) -> DataFrame:
                                    land.news_deliveries)
     upto = batches.filter(F.col("version") <= version)
     run_date = upto.filter(F.col("version") == version).first()["run_date"]
-    keep = versions.checked_broadcast(upto.select("batch_id"), versions.MAX_BATCHES)
+    keep = upto.select("batch_id")
     layers = Layers(spark, data_dir, RunContext(run_date=run_date),
                     feed_filter=lambda df: df.join(keep, "batch_id", "left_semi"))
     return _corpus(layers)

@@ -148,7 +148,10 @@ class TableStore:
 
         staging = f"{self.table_path(name)}/_staging-{uuid.uuid4().hex}"
         df.write.partitionBy(by).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(df.schema).parquet(staging)
+        if staged.isEmpty():  # nothing to replace, as after a batch without a usable row
+            self._fs.delete(self._Path(staging), True)
+            return
         (staged.select(*[c for c in df.columns]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(by)
          .parquet(self._current(name)))
