@@ -1,154 +1,25 @@
 -- Per news-search call, the nearest documents; the pruned cell search returns the exact top k.
-WITH run AS (
-  SELECT max(run_date) AS run_date FROM (
-    SELECT run_date FROM profile_responses UNION ALL SELECT run_date FROM bar_responses
-    UNION ALL SELECT run_date FROM news_deliveries)
-),
-bar_counted AS (
-  SELECT batch_id, run_date, ingested_at, ticker, payload
-  FROM bar_responses
-  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-    AND json_type(payload, '$.results') = 'ARRAY'
-    AND json_array_length(payload, '$.results') > 0
-), elems AS (
-  SELECT batch_id, run_date, ingested_at, ticker,
-         unnest(json_extract(payload, '$.results[*]')) AS e
-  FROM bar_counted
-), bars AS (
-  SELECT batch_id, run_date, run_date AS snapshot_date, ingested_at, ticker,
-         TRY_CAST(e ->> '$.o' AS DOUBLE) AS open, TRY_CAST(e ->> '$.h' AS DOUBLE) AS high,
-         TRY_CAST(e ->> '$.l' AS DOUBLE) AS low, TRY_CAST(e ->> '$.c' AS DOUBLE) AS close,
-         TRY_CAST(e ->> '$.v' AS DOUBLE) AS volume, TRY_CAST(e ->> '$.vw' AS DOUBLE) AS vwap,
-         TRY_CAST(e ->> '$.n' AS BIGINT) AS transactions,
-         TRY_CAST(e ->> '$.t' AS BIGINT) AS timestamp_ms
-  FROM elems
-), per_batch AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY batch_id, ticker, snapshot_date
-                                 ORDER BY timestamp_ms DESC NULLS LAST, ingested_at DESC) AS rn
-    FROM bars) WHERE rn = 1
-), bronze AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, snapshot_date
-                                 ORDER BY ingested_at DESC, batch_id DESC) AS rn2
-    FROM per_batch) WHERE rn2 = 1
-), silver_prices AS (
-  SELECT ticker, run_date, snapshot_date, ingested_at,
-         round(open, 4) AS open, round(high, 4) AS high, round(low, 4) AS low,
-         round(close, 4) AS close, volume, round(vwap, 4) AS vwap, transactions,
-         CASE WHEN open <> 0 THEN round((close - open) / open * 100, 4) END AS daily_return_pct,
-         round(high - low, 4) AS price_range, close >= open AS is_up_day
-  FROM bronze WHERE close > 0
-),
-profile_counted AS (
-  SELECT batch_id, run_date, ingested_at, ticker, json_extract(payload, '$.results') AS r
-  FROM profile_responses
-  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-    AND json_type(payload, '$.results') = 'OBJECT'
-), flat AS (
-  SELECT batch_id, run_date, ingested_at, ticker,
-         r ->> '$.name' AS name, r ->> '$.primary_exchange' AS exchange,
-         CASE WHEN TRY_CAST(r ->> '$.market_cap' AS DOUBLE) <> 0
-              THEN TRY_CAST(r ->> '$.market_cap' AS DOUBLE) END AS market_cap,
-         r ->> '$.description' AS description, r ->> '$.homepage_url' AS homepage_url,
-         TRY_CAST(r ->> '$.total_employees' AS BIGINT) AS total_employees,
-         coalesce(r ->> '$.list_date', '') AS list_date,
-         coalesce(r ->> '$.sic_code', '') AS sic_code,
-         r ->> '$.sic_description' AS sic_description, r ->> '$.locale' AS locale,
-         r ->> '$.currency_name' AS currency_name,
-         coalesce(TRY_CAST(r ->> '$.active' AS BOOLEAN), true) AS active,
-         r ->> '$.type' AS type
-  FROM profile_counted
-), newest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ingested_at DESC, batch_id DESC) AS rn
-    FROM flat) WHERE rn = 1
-), silver_companies AS (
-  SELECT *, CASE exchange WHEN 'XNAS' THEN 'NASDAQ' WHEN 'XNYS' THEN 'NYSE' WHEN 'XASE' THEN 'AMEX'
-                 WHEN 'ARCX' THEN 'NYSE Arca' ELSE exchange END AS exchange_name,
-         round(market_cap / 1e9, 2) AS market_cap_billions
-  FROM newest
-),
-news_flat AS (
-  SELECT batch_id, run_date, ingested_at, ticker, article AS raw_json,
-         article ->> '$.id' AS article_id, article ->> '$.title' AS title,
-         article ->> '$.author' AS author, article ->> '$.published_utc' AS published_utc,
-         article ->> '$.article_url' AS article_url, article ->> '$.description' AS description,
-         coalesce(CAST(json_extract(article, '$.keywords') AS VARCHAR), '[]') AS keywords,
-         article ->> '$.publisher.name' AS publisher_name,
-         article ->> '$.insights[0].sentiment' AS sentiment
-  FROM news_deliveries
-  WHERE json_valid(article) AND json_type(article) = 'OBJECT'
-), bronze_news AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY article_id, ticker
-                                 ORDER BY ingested_at, batch_id, raw_json) AS rn
-    FROM news_flat) WHERE rn = 1
-), silver_news AS (
-  SELECT article_id, ticker, run_date, ingested_at, title, author, published_utc, article_url,
-         description, keywords, publisher_name, lower(sentiment) AS sentiment,
-         try_strptime(published_utc, '%Y-%m-%dT%H:%M:%SZ') AS published_ts,
-         CAST(date_diff('day', CAST(try_strptime(published_utc, '%Y-%m-%dT%H:%M:%SZ') AS DATE),
-                        (SELECT run_date FROM run)) AS INTEGER) AS article_age_days,
-         CAST(length(description) AS INTEGER) AS description_length,
-         sentiment IS NOT NULL AS has_sentiment
-  FROM (SELECT *, row_number() OVER (PARTITION BY article_id
-                                     ORDER BY ingested_at DESC, ticker) AS rn2
-        FROM bronze_news WHERE article_id IS NOT NULL AND title IS NOT NULL)
-  WHERE rn2 = 1
-),
-latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY snapshot_date DESC) AS r
-                 FROM silver_prices) WHERE r = 1
-), sent AS (
-  SELECT ticker, count(*) AS news_count,
-         sign(sum(s)) * ((2 * abs(sum(s)) * 10000 + count(*)) // (2 * count(*))) / 10000.0 + 0.0
-           AS avg_sentiment_score,
-         count(*) FILTER (WHERE sentiment = 'positive') AS positive_count,
-         count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
-         count(*) FILTER (WHERE sentiment = 'neutral') AS neutral_count
-  FROM (SELECT ticker, sentiment, CASE sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1
-                                                 ELSE 0 END AS s FROM silver_news)
-  GROUP BY ticker
-), summary AS (
-  SELECT l.ticker, c.name, c.exchange_name, coalesce(g.sector, c.sic_description) AS sector,
-         c.market_cap_billions, l.snapshot_date, l.open, l.high, l.low, l.close, l.volume, l.vwap,
-         l.daily_return_pct, l.price_range, l.is_up_day, s.news_count, s.avg_sentiment_score,
-         s.positive_count, s.negative_count, s.neutral_count
-  FROM latest l
-  LEFT JOIN silver_companies c ON c.ticker = l.ticker
-  LEFT JOIN ticker_registry g ON g.ticker = l.ticker
-  LEFT JOIN sent s ON s.ticker = l.ticker
-),
-corpus AS (
-  SELECT article_id, ticker, title, description,
-         concat_ws(' | ', coalesce(ticker, ''), coalesce(title, ''), coalesce(description, ''))
-           AS search_text,
-         publisher_name, sentiment, published_utc, published_ts, article_age_days, has_sentiment
-  FROM silver_news
-  UNION ALL
-  SELECT 'company_' || ticker, ticker, name, description,
-         concat_ws(' | ', ticker, name, description),
-         'Company Profile', 'neutral', CAST((SELECT run_date FROM run) AS VARCHAR),
-         CAST((SELECT run_date FROM run) AS TIMESTAMP), 0, false
-  FROM silver_companies WHERE description IS NOT NULL
-),
-latest_vectors AS (
+WITH latest_vectors AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text_id ORDER BY embedded_at DESC) AS rv
                  FROM text_vectors) WHERE rv = 1
-), usable AS (
+),
+usable AS (
   SELECT text_id, kind, CAST(vector AS DOUBLE[]) AS vector FROM latest_vectors
   WHERE vector IS NOT NULL AND coalesce(list_bool_or(list_transform(vector, lambda x: x <> 0)), false)
-), docs AS (
+),
+docs AS (
   SELECT text_id AS article_id, vector FROM usable
   WHERE kind IN ('news', 'profile') AND text_id IN (SELECT article_id FROM corpus)
-), search_calls AS (
+),
+search_calls AS (
   SELECT DISTINCT call_id, least(greatest(coalesce(result_limit, 3), 1), 20) AS k
   FROM tool_calls WHERE tool = 'search_news'
-), queries AS (
+),
+queries AS (
   SELECT c.call_id, c.k, u.vector FROM search_calls c
   JOIN usable u ON u.text_id = 'query_' || CAST(c.call_id AS VARCHAR)
-), ranked AS (
+),
+ranked AS (
   SELECT q.call_id, d.article_id, q.k, list_cosine_similarity(q.vector, d.vector) AS score,
          row_number() OVER (PARTITION BY q.call_id
                             ORDER BY list_cosine_similarity(q.vector, d.vector) DESC, d.article_id)

@@ -3,19 +3,23 @@ WITH profiles AS (
   SELECT ticker AS k1, CAST(run_date AS VARCHAR) AS k2, ingested_at FROM profile_responses
   WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND json_type(payload, '$.results') = 'OBJECT'
-), bars AS (
+),
+bars AS (
   SELECT ticker AS k1, CAST(run_date AS VARCHAR) AS k2, ingested_at
   FROM (SELECT ticker, run_date, ingested_at, unnest(json_extract(payload, '$.results[*]')) AS e
         FROM bar_responses
         WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
           AND json_type(payload, '$.results') = 'ARRAY')
-), news AS (
+),
+news AS (
   SELECT article ->> '$.id' AS k1, ticker AS k2, ingested_at
   FROM news_deliveries WHERE json_valid(article) AND json_type(article) = 'OBJECT'
-), backlog AS (
+),
+backlog AS (
   SELECT 'profiles' AS feed, * FROM profiles UNION ALL SELECT 'bars', * FROM bars
   UNION ALL SELECT 'news', * FROM news
-), cleaned AS (
+),
+cleaned AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, k1, k2 ORDER BY ingested_at) AS rn
                  FROM backlog) WHERE rn = 1
 )

@@ -1,10 +1,5 @@
 -- Silver companies: newest counted profile per ticker, exchange names, market cap in billions.
-WITH counted AS (
-  SELECT batch_id, run_date, ingested_at, ticker, json_extract(payload, '$.results') AS r
-  FROM profile_responses
-  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-    AND json_type(payload, '$.results') = 'OBJECT'
-), flat AS (
+WITH flat AS (
   SELECT batch_id, run_date, ingested_at, ticker,
          r ->> '$.name' AS name, r ->> '$.primary_exchange' AS exchange,
          CASE WHEN TRY_CAST(r ->> '$.market_cap' AS DOUBLE) <> 0
@@ -18,7 +13,8 @@ WITH counted AS (
          coalesce(TRY_CAST(r ->> '$.active' AS BOOLEAN), true) AS active,
          r ->> '$.type' AS type
   FROM counted
-), newest AS (
+),
+newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ingested_at DESC, batch_id DESC) AS rn
     FROM flat) WHERE rn = 1

@@ -5,11 +5,13 @@ WITH counted AS (
   WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND json_type(payload, '$.results') = 'ARRAY'
     AND json_array_length(payload, '$.results') > 0
-), elems AS (
+),
+elems AS (
   SELECT batch_id, run_date, ingested_at, ticker,
          unnest(json_extract(payload, '$.results[*]')) AS e
   FROM counted
-), bars AS (
+),
+bars AS (
   SELECT batch_id, run_date, run_date AS snapshot_date, ingested_at, ticker,
          TRY_CAST(e ->> '$.o' AS DOUBLE) AS open, TRY_CAST(e ->> '$.h' AS DOUBLE) AS high,
          TRY_CAST(e ->> '$.l' AS DOUBLE) AS low, TRY_CAST(e ->> '$.c' AS DOUBLE) AS close,
@@ -17,12 +19,14 @@ WITH counted AS (
          TRY_CAST(e ->> '$.n' AS BIGINT) AS transactions,
          TRY_CAST(e ->> '$.t' AS BIGINT) AS timestamp_ms
   FROM elems
-), per_batch AS (
+),
+per_batch AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id, ticker, snapshot_date
                                  ORDER BY timestamp_ms DESC NULLS LAST, ingested_at DESC) AS rn
     FROM bars) WHERE rn = 1
-), bronze AS (
+),
+bronze AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, snapshot_date
                                  ORDER BY ingested_at DESC, batch_id DESC) AS rn2

@@ -4,16 +4,19 @@ WITH profiles AS (
   FROM profile_responses
   WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND json_type(payload, '$.results') = 'OBJECT'
-), bars AS (
+),
+bars AS (
   SELECT batch_id, ticker AS k1, CAST(run_date AS VARCHAR) AS k2
   FROM (SELECT batch_id, ticker, run_date, unnest(json_extract(payload, '$.results[*]')) AS e
         FROM bar_responses
         WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
           AND json_type(payload, '$.results') = 'ARRAY')
-), news AS (
+),
+news AS (
   SELECT batch_id, article ->> '$.id' AS k1, ticker AS k2
   FROM news_deliveries WHERE json_valid(article) AND json_type(article) = 'OBJECT'
-), rows_ AS (
+),
+rows_ AS (
   SELECT 'profiles' AS feed, * FROM profiles UNION ALL SELECT 'bars', * FROM bars
   UNION ALL SELECT 'news', * FROM news
 )

@@ -1,10 +1,5 @@
 -- Bronze company keys with ticker_root from the surviving profile response (null where absent).
-WITH counted AS (
-  SELECT batch_id, run_date, ingested_at, ticker, json_extract(payload, '$.results') AS r
-  FROM profile_responses
-  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-    AND json_type(payload, '$.results') = 'OBJECT'
-), newest AS (
+WITH newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, run_date
                                  ORDER BY ingested_at DESC, batch_id DESC) AS rn

@@ -1,11 +1,14 @@
 -- Per feed and batch: landed, counted and rejected rows, requested tickers, active tickers missing.
 WITH p AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM profile_responses
-), b AS (
+),
+b AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM bar_responses
-), n AS (
+),
+n AS (
   SELECT *, CASE WHEN json_valid(article) THEN article END AS j FROM news_deliveries
-), landed AS (
+),
+landed AS (
   SELECT 'profiles' AS feed, batch_id, run_date, ticker,
          http_status = 200 AND coalesce(json_type(j), '') = 'OBJECT'
            AND coalesce(json_type(j, '$.results'), '') = 'OBJECT' AS ok
@@ -19,7 +22,8 @@ WITH p AS (
   UNION ALL
   SELECT 'news', batch_id, run_date, ticker, coalesce(json_type(j), '') = 'OBJECT'
   FROM n
-), active AS (
+),
+active AS (
   SELECT DISTINCT ticker FROM ticker_registry WHERE active
 )
 SELECT feed, batch_id, min(run_date) AS run_date, count(*) AS landed_rows,

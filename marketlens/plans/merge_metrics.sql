@@ -3,13 +3,15 @@ WITH batches AS (
   SELECT batch_id, max(run_date) AS run_date,
          CAST(row_number() OVER (ORDER BY min(ingested_at), batch_id) AS INTEGER) AS merge_order
   FROM bar_responses GROUP BY batch_id
-), src AS (
+),
+src AS (
   SELECT DISTINCT batch_id, ticker, run_date AS snapshot_date
   FROM (SELECT batch_id, ticker, run_date, unnest(json_extract(payload, '$.results[*]')) AS e
         FROM bar_responses
         WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
           AND json_type(payload, '$.results') = 'ARRAY')
-), flagged AS (
+),
+flagged AS (
   SELECT s.batch_id, b.run_date, b.merge_order,
          b.merge_order > min(b.merge_order) OVER (PARTITION BY s.ticker, s.snapshot_date) AS matched
   FROM src s JOIN batches b USING (batch_id)

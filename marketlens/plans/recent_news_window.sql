@@ -3,11 +3,13 @@ WITH flat AS (
   SELECT batch_id, ingested_at, ticker, article, article ->> '$.id' AS article_id,
          try_strptime(article ->> '$.published_utc', '%Y-%m-%dT%H:%M:%SZ') AS published_ts
   FROM news_deliveries WHERE json_valid(article) AND json_type(article) = 'OBJECT'
-), bronze AS (
+),
+bronze AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY article_id, ticker
                                               ORDER BY ingested_at, batch_id, article) AS rn
                  FROM flat) WHERE rn = 1
-), ranked AS (
+),
+ranked AS (
   SELECT ticker, article_id, published_ts,
          CAST(row_number() OVER (PARTITION BY ticker ORDER BY published_ts DESC, article_id) AS INTEGER)
            AS news_rank

@@ -1,9 +1,11 @@
 -- Landing rows of the three feeds that yield no bronze row, with the first reason that applies.
 WITH p AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM profile_responses
-), b AS (
+),
+b AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM bar_responses
-), n AS (
+),
+n AS (
   SELECT *, CASE WHEN json_valid(article) THEN article END AS j FROM news_deliveries
 )
 SELECT * FROM (

@@ -2,11 +2,13 @@
 WITH calls AS (
   SELECT DISTINCT call_id, user_email, called_at, tool, ticker, watchlist_name
   FROM tool_calls WHERE tool IN ('add_to_watchlist', 'remove_from_watchlist')
-), adds AS (
+),
+adds AS (
   SELECT call_id AS id, user_email, coalesce(watchlist_name, 'My Watchlist') AS watchlist,
          upper(ticker) AS ticker, called_at AS added_at
   FROM calls WHERE tool = 'add_to_watchlist'
-), removes AS (
+),
+removes AS (
   SELECT call_id, user_email, upper(ticker) AS ticker, watchlist_name AS name, called_at
   FROM calls WHERE tool = 'remove_from_watchlist'
 )
