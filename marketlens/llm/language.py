@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.staging import prepare_python
+
 BUCKETS = 1 << 16
 # About this many documents of each language are learned from, of at most so many languages
 # (the most frequent ones): the whole sample is bounded whatever the size of the corpus.
@@ -90,6 +92,7 @@ def _examples(docs: DataFrame, per_language: int, text: str, lang: str, key: str
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["lang", "seed", "bucket", "share"])
 
+    prepare_python(docs.sparkSession)
     rows = sample.mapInArrow(bags, "lang string, seed long, bucket binary, share binary").collect()
     return sorted(((r.lang, r.seed, np.frombuffer(r.bucket, "<u4"), np.frombuffer(r.share, "<f4")) for r in rows),
                   key=lambda r: (r[1], r[0], len(r[2])))
@@ -162,6 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                  pa.array([n == UNKNOWN or s < model.threshold for n, s in zip(names, scores)], pa.bool_())],
                 names=[*kept, "lang_pred", "lang_score", "lang_rejected"])
 
+    prepare_python(docs.sparkSession)
     schema = docs.select(*(docs[c] for c in kept)).schema
     for name, kind in (("lang_pred", "string"), ("lang_score", "double"), ("lang_rejected", "boolean")):
         schema = schema.add(name, kind)

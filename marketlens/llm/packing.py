@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import stage
+from marketlens.llm.staging import prepare_python, stage
 from marketlens.llm.tokens import Vocabulary
 
 CAPACITY = 2048
@@ -48,6 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACI
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    prepare_python(docs.sparkSession)
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

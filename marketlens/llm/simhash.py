@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.staging import stage
+from marketlens.llm.staging import prepare_python, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -95,6 +95,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
 
+    prepare_python(docs.sparkSession)
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         run, "doc_id long, fingerprint long")
 

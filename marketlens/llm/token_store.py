@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.perfect_hash import PerfectHash, scramble
+from marketlens.llm.staging import prepare_python
 from marketlens.llm.tokens import Vocabulary
 
 _CATALOG = "doc_id long, copy long, shard int, file string, n_tokens long"
@@ -119,6 +120,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: Vocabulary, end_id: int
         with where.open_output_stream(f"{root}/shards/{name}.idx") as out:
             out.write(index.to_bytes())
 
+    prepare_python(docs.sparkSession)
     ordered = (docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange(F.col("doc_id").asc_nulls_first())
                .sortWithinPartitions(F.col("doc_id").asc_nulls_first()))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 _JOINED_SPACES = r"[ \n][ \n]|[\x00\t\r\v\f\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # A full stop or comma that ends a word is an id of its own, unless it follows anything else.
 _LOOSE_STOPS = r"(?:^|[^a-zA-Z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])[.,](?:[ \n]|$)"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
 # Texts are encoded in slices of about this size: a slice needs some 20 times as much memory.
 _SLICE_BYTES = 5 << 20
 
