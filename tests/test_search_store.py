@@ -49,13 +49,36 @@ def test_similarity_search_matches_brute_force(spark):
         assert [a for _, a, _ in mine] == [a for a, _ in want]
         assert all(abs(s - w) < 1e-9 for (_, _, s), (_, w) in zip(mine, want))
 
-    # Cell pruning only skips cells that cannot reach a query's k-th score, so it
-    # returns the exact answer even when the first pass probes a single cell.
-    approx = search.approx_similarity_search(docs, queries, cells=6, probes=1).collect()
-    for j in range(len(qv)):
-        want = [a for a, _ in _brute(dv, ids, qv[j], [5, 1, 3, 20, 2][j])]
-        mine = sorted((r.hit_rank, r.article_id) for r in approx if r.call_id == 100 + j)
-        assert [a for _, a in mine] == want
+
+def test_equal_vectors_in_different_blocks_tie_by_id(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_ROWS", 7)
+    vectors = np.random.default_rng(4).normal(size=(60, 33)).astype(np.float32)
+    vectors[10:40] = vectors[10]
+    ids = [f"d{(i * 37) % 60:02d}" for i in range(60)]
+    docs = spark.createDataFrame([(a, v.tolist()) for a, v in zip(ids, vectors)],
+                                 "article_id string, vector array<float>").repartition(5)
+    queries = spark.createDataFrame([(j, 20, vectors[10].tolist()) for j in range(15)],
+                                    "call_id long, k int, vector array<float>")
+    got = search.similarity_search(docs, queries).collect()
+    want = sorted(ids[10:40])[:20]
+    for j in range(15):
+        assert [r.article_id for r in sorted(got, key=lambda r: r.hit_rank) if r.call_id == j] == want
+
+
+def test_approximate_search_reads_only_near_cells(spark):
+    rnd = np.random.default_rng(5)
+    centers = np.repeat(np.eye(4, 16), 10, axis=0)  # four tight groups of ten documents
+    vectors = (centers + 0.01 * rnd.normal(size=centers.shape)).astype(np.float32)
+    docs = spark.createDataFrame([(f"d{i:02d}", v.tolist()) for i, v in enumerate(vectors)],
+                                 "article_id string, vector array<float>")
+    queries = spark.createDataFrame([(g, 20, vectors[10 * g].tolist()) for g in range(4)],
+                                    "call_id long, k int, vector array<float>")
+    exact = search.similarity_search(docs, queries).collect()
+    near = search.approx_similarity_search(docs, queries, cells=4, share=0.25).collect()
+    assert len(exact) == 80 and len(near) < 80
+    first = {(r.call_id, r.article_id) for r in exact if r.hit_rank <= 10}
+    found = {(r.call_id, r.article_id) for r in near}
+    assert len(first & found) >= 0.9 * len(first)
 
 
 def test_keyword_and_title_search(spark):
