@@ -1,8 +1,8 @@
 """Jobs over the market feeds: ingestion, cleaning and analytic tables.
 
-Each job takes a Spark session and the folder holding the landed tables and
-returns the resulting DataFrame; writing it is the caller's choice (see
-``sources.tables.TableStore``).
+Each job takes a Spark session and the folder holding the landed tables. Jobs that own a table
+also take the ``TableStore`` to keep it in; they write the table and return what it then holds.
+Without a store they write to a new folder of their own.
 """
 
 from __future__ import annotations
@@ -11,32 +11,54 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens import schemas
 from marketlens.operators import analytics, ingest
-from marketlens.plans.layers import Layers, bronze_companies_from, latest_run_date
+from marketlens.operators.merge import insert_if_absent, upsert
+from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, NEWS_KEYS, NEWS_ORDER, PRICE_KEYS,
+                                     PRICE_ORDER, Layers, bronze_companies_from, latest_run_date)
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import TableStore
 
 
-def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _layers(spark: SparkSession, data_dir: str, store: TableStore | None) -> Layers:
+    return Layers(spark, data_dir, store=store or TableStore(spark, new_work_dir(spark, "tables")))
+
+
+def ingest_profiles(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bronze companies: counted profile responses upserted by (ticker, run_date)."""
-    return Layers(spark, data_dir).bronze_companies
+    layers = _layers(spark, data_dir, store)
+    stored = layers.store.read("bronze_companies", schema=schemas.BRONZE_COMPANIES)
+    layers.store.overwrite("bronze_companies",
+                           upsert(stored, layers.bronze_companies, COMPANY_KEYS, COMPANY_ORDER))
+    return layers.store.read("bronze_companies", schema=schemas.BRONZE_COMPANIES)
 
 
-def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bars(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bronze prices: bar elements deduplicated per batch, upserted by (ticker, snapshot_date)."""
-    return Layers(spark, data_dir).bronze_prices
+    layers = _layers(spark, data_dir, store)
+    stored = layers.store.read("bronze_prices", schema=schemas.BRONZE_PRICES)
+    layers.store.overwrite("bronze_prices",
+                           upsert(stored, layers.bronze_prices, PRICE_KEYS, PRICE_ORDER))
+    return layers.store.read("bronze_prices", schema=schemas.BRONZE_PRICES)
 
 
-def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_news(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bronze news: delivered articles inserted if absent by (article_id, ticker)."""
-    return Layers(spark, data_dir).bronze_news
+    layers = _layers(spark, data_dir, store)
+    stored = layers.store.read("bronze_news", schema=schemas.BRONZE_NEWS)
+    layers.store.append("bronze_news",
+                        insert_if_absent(stored, layers.flat_news, NEWS_KEYS, NEWS_ORDER))
+    return layers.store.read("bronze_news", schema=schemas.BRONZE_NEWS)
 
 
-def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_responses(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Quarantine: landing rows of the three feeds that yield no bronze row, with a reason."""
-    land = Layers(spark, data_dir).landing
-    return ingest.rejected_responses(land.profile_responses, land.bar_responses,
-                                     land.news_deliveries)
+    layers = _layers(spark, data_dir, store)
+    land = layers.landing
+    rejected = ingest.rejected_responses(land.profile_responses, land.bar_responses,
+                                         land.news_deliveries)
+    layers.store.overwrite("rejected_responses", rejected)
+    return layers.store.read("rejected_responses", schema=rejected.schema)
 
 
 def evolve_profile_schema(spark: SparkSession, data_dir: str,
@@ -72,39 +94,39 @@ def evolve_profile_schema(spark: SparkSession, data_dir: str,
     return stored.select("ticker", "run_date", new_field)
 
 
-def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_companies(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Silver companies: newest profile per ticker."""
-    return Layers(spark, data_dir).silver_companies
+    return _layers(spark, data_dir, store).silver_companies
 
 
-def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_prices(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Silver prices: newest valid bar per (ticker, date) with return, range and up flag."""
-    return Layers(spark, data_dir).silver_prices
+    return _layers(spark, data_dir, store).silver_prices
 
 
-def clean_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_news(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Silver news: one row per article with parsed time, age and normalised sentiment."""
-    return Layers(spark, data_dir).silver_news
+    return _layers(spark, data_dir, store).silver_news
 
 
-def ticker_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_daily_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Gold summary: latest valid bar per ticker with company, sector and sentiment."""
-    return Layers(spark, data_dir).gold_summary
+    return _layers(spark, data_dir, store).gold_summary
 
 
-def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_rankings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Gold sectors ranked by total market cap."""
-    return Layers(spark, data_dir).gold_sectors
+    return _layers(spark, data_dir, store).gold_sectors
 
 
-def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Gold sentiment signal and confidence per ticker."""
-    return Layers(spark, data_dir).gold_sentiment
+    return _layers(spark, data_dir, store).gold_sentiment
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Gold movers: every ticker ranked by its latest return."""
-    return Layers(spark, data_dir).gold_movers
+    return _layers(spark, data_dir, store).gold_movers
 
 
 def daily_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:

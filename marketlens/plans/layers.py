@@ -3,7 +3,8 @@
 ``Layers`` wires the operators together the way the daily job does, but over
 the whole landing at once: merging every batch by the same ordering rules the
 per-batch merge uses gives the same bronze rows as merging batch by batch.
-Every property is a lazy DataFrame; nothing is computed until a query acts.
+Without a store every property is a lazy DataFrame. With one, the silver and gold tables are
+written when first asked for, and the tables built from them read what was written.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from marketlens.context import RunContext
 from marketlens.operators import analytics, clean, ingest
 from marketlens.operators.merge import latest_per_key
 from marketlens.sources.landing import Landing
+from marketlens.sources.tables import TableStore
 
 # Merge orders. Profiles and bars: the newest ingestion wins (ties: greatest
 # batch id). News: the earliest delivery wins (ties: least batch id).
@@ -61,15 +63,22 @@ def bronze_news_from(flat: DataFrame) -> DataFrame:
 
 
 class Layers:
-    """Bronze, silver and gold tables of one data folder, as lazy DataFrames."""
+    """Bronze, silver and gold tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext | None = None,
-                 feed_filter=None):
+                 feed_filter=None, store: TableStore | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.landing = Landing(spark, data_dir, feed_filter)
+        self.store = store
         self._ctx = ctx
 
+    def _stored(self, name: str, rows: DataFrame) -> DataFrame:
+        if self.store is None:
+            return rows
+        self.store.overwrite(name, rows)
+        return self.store.read(name, schema=rows.schema)
+
     @cached_property
     def ctx(self) -> RunContext:
         if self._ctx is not None:
@@ -106,15 +115,16 @@ class Layers:
     # silver --------------------------------------------------------------
     @cached_property
     def silver_companies(self) -> DataFrame:
-        return clean.clean_companies(self.bronze_companies, self.ctx)
+        return self._stored("silver_companies", clean.clean_companies(
+            self.bronze_companies, self.ctx))
 
     @cached_property
     def silver_prices(self) -> DataFrame:
-        return clean.clean_prices(self.bronze_prices, self.ctx)
+        return self._stored("silver_prices", clean.clean_prices(self.bronze_prices, self.ctx))
 
     @cached_property
     def silver_news(self) -> DataFrame:
-        return clean.clean_news(self.bronze_news, self.ctx)
+        return self._stored("silver_news", clean.clean_news(self.bronze_news, self.ctx))
 
     # gold ----------------------------------------------------------------
     @cached_property
@@ -123,20 +133,21 @@ class Layers:
 
     @cached_property
     def gold_summary(self) -> DataFrame:
-        return analytics.ticker_daily_summary(self.silver_prices, self.silver_companies,
-                                              self.silver_news, self.registry, self.ctx)
+        return self._stored("gold_summary", analytics.ticker_daily_summary(
+            self.silver_prices, self.silver_companies, self.silver_news, self.registry, self.ctx))
 
     @cached_property
     def gold_sectors(self) -> DataFrame:
-        return analytics.sector_rankings(self.gold_summary, self.ctx)
+        return self._stored("gold_sectors", analytics.sector_rankings(self.gold_summary, self.ctx))
 
     @cached_property
     def gold_sentiment(self) -> DataFrame:
-        return analytics.sentiment_summary(self.gold_summary, self.ctx)
+        return self._stored("gold_sentiment", analytics.sentiment_summary(
+            self.gold_summary, self.ctx))
 
     @cached_property
     def gold_movers(self) -> DataFrame:
-        return analytics.top_movers(self.gold_summary, self.ctx)
+        return self._stored("gold_movers", analytics.top_movers(self.gold_summary, self.ctx))
 
     @cached_property
     def summary_history(self) -> DataFrame:

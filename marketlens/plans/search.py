@@ -62,8 +62,7 @@ def sync_index(spark: SparkSession, data_dir: str, synced_version: int = SYNCED_
     return actions
 
 
-def _vector_inputs(spark: SparkSession, data_dir: str):
-    layers = Layers(spark, data_dir)
+def _vector_inputs(layers: Layers):
     corpus = _corpus(layers)
     vecs = search.latest_vectors(layers.landing.text_vectors)
     docs = (vecs.filter(F.col("kind").isin("news", "profile"))
@@ -73,7 +72,7 @@ def _vector_inputs(spark: SparkSession, data_dir: str):
     qvec = vecs.select(F.col("text_id").alias("_qid"), F.col("vector").alias("vector"))
     queries = (calls.withColumn("_qid", F.concat(F.lit("query_"), F.col("call_id").cast("string")))
                .join(qvec, "_qid").drop("_qid"))
-    return layers, corpus, docs, calls, queries
+    return corpus, docs, calls, queries
 
 
 def _with_meta(hits: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -85,13 +84,13 @@ def _with_meta(hits: DataFrame, corpus: DataFrame) -> DataFrame:
 
 def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest corpus documents per news-search call by exact cosine of stored vectors."""
-    _, corpus, docs, _, queries = _vector_inputs(spark, data_dir)
+    corpus, docs, _, queries = _vector_inputs(Layers(spark, data_dir))
     return _with_meta(search.similarity_search(docs, queries), corpus)
 
 
 def approx_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest documents per news-search call, searching only the nearest k-means cells."""
-    _, corpus, docs, _, queries = _vector_inputs(spark, data_dir)
+    corpus, docs, _, queries = _vector_inputs(Layers(spark, data_dir))
     return _with_meta(search.approx_similarity_search(docs, queries), corpus)
 
 
@@ -117,7 +116,12 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each news-search call by vector search when its query has a usable vector, else by title."""
-    layers, corpus, docs, calls, queries = _vector_inputs(spark, data_dir)
+    return news_answers(Layers(spark, data_dir))
+
+
+def news_answers(layers: Layers) -> DataFrame:
+    """The hits of every news-search call over the news and companies of ``layers``."""
+    corpus, docs, calls, queries = _vector_inputs(layers)
     vector = _with_meta(search.similarity_search(docs, queries), corpus).select(
         "call_id", "article_id", F.lit("vector").alias("method"), "hit_rank", "ticker", "title",
         "sentiment")
