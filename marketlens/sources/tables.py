@@ -8,7 +8,12 @@ write commits a new numbered version folder under the table's folder.
 * ``append`` writes only the new rows as version ``n + 1`` and marks it as an
   append segment, so appending never copies old rows;
 * reading version ``v`` takes the last full write at or before ``v`` plus the
-  append segments after it.
+  append segments after it, in one scan however many they are;
+* ``replace_partitions`` writes some partitions anew as version ``n + 1``; each
+  partition is read from the newest version that holds it.
+
+Old versions stay until their owner deletes them. The writes of one table must all use
+the same partition column, or none.
 
 A version counts only once Spark's commit protocol has written its
 ``_SUCCESS`` marker, so a job killed mid-write leaves no half version behind.
@@ -23,7 +28,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION_DIR = re.compile(r"^v=(\d+)\.(full|append)$")
+# A partition column to Spark, so that one scan can read several versions.
+_VERSION = "table_version"
+_VERSION_DIR = re.compile(_VERSION + r"=(\d+)\.(full|append|part)")
 
 
 class TableStore:
@@ -42,19 +49,24 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _version_path(self, name: str, version: int, kind: str) -> str:
-        return f"{self.table_path(name)}/v={version:08d}.{kind}"
+        return f"{self.table_path(name)}/{_VERSION}={version:08d}.{kind}"
 
-    def versions(self, name: str) -> list[tuple[int, str]]:
-        """Committed versions of a table, oldest first, as ``(version, kind)``."""
+    def _folders(self, name: str) -> list[tuple[int, str, bool]]:
+        """Every version folder of a table, oldest first: version, kind, whether it is complete."""
         p = self._Path(self.table_path(name))
         if not self._fs.exists(p):
             return []
-        out = []
+        found = []
         for status in self._fs.listStatus(p):
-            m = _VERSION_DIR.match(status.getPath().getName())
-            if m and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), m.group(2)))
-        return sorted(out)
+            m = _VERSION_DIR.fullmatch(status.getPath().getName())
+            if m:
+                complete = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
+                found.append((int(m.group(1)), m.group(2), complete))
+        return sorted(found)
+
+    def versions(self, name: str) -> list[tuple[int, str]]:
+        """Committed versions of a table, oldest first, as ``(version, kind)``."""
+        return [(version, kind) for version, kind, complete in self._folders(name) if complete]
 
     def latest_version(self, name: str) -> int:
         v = self.versions(name)
@@ -77,21 +89,19 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         start = max(i for i, (_, k) in enumerate(chosen) if k == "full") \
             if any(k == "full" for _, k in chosen) else 0
-        paths = [self._version_path(name, v, k) for v, k in chosen[start:]]
-        out = None
-        for path in paths:
-            # Each version folder is its own partition root; columns a later
-            # segment added read as null in earlier ones.
-            reader = self.spark.read.option("mergeSchema", "true")
-            if schema is not None:
-                reader = reader.schema(schema)
-            part = reader.parquet(path)
-            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-        return out
+        return self._scan(name, [self._version_path(name, v, k) for v, k in chosen[start:]], schema)
+
+    def _scan(self, name: str, paths: list[str], schema: T.StructType | None) -> DataFrame:
+        """All ``paths`` of a table; columns that later ones added are null in earlier ones."""
+        reader = self.spark.read.option("basePath", self.table_path(name)).option("mergeSchema", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths).drop(_VERSION)
 
     # -- writes -----------------------------------------------------------
     def _write(self, name: str, df: DataFrame, kind: str, partition_by: str | None) -> int:
-        version = self.latest_version(name) + 1
+        # A job that died may have left an incomplete folder, so its number is taken too.
+        version = max((v for v, _, _ in self._folders(name)), default=0) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -120,39 +130,23 @@ class TableStore:
     # then reads and rewrites only the dates a batch touches instead of the
     # whole table.
 
-    def _current(self, name: str) -> str:
-        return f"{self.table_path(name)}/current"
-
-    def has_partitions(self, name: str) -> bool:
-        return self._fs.exists(self._Path(self._current(name)))
-
     def read_partitioned(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The whole partitioned table (empty with ``schema`` before its first write)."""
-        if not self.has_partitions(name):
-            if schema is None:
-                raise FileNotFoundError(f"table {name!r} has no partitions yet")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self._current(name))
-
-    def replace_partitions(self, name: str, df: DataFrame, by: str) -> None:
+        newest = {}
+        for version, kind in self.versions(name):
+            for status in self._fs.listStatus(self._Path(self._version_path(name, version, kind))):
+                if status.isDirectory():
+                    newest[status.getPath().getName()] = status.getPath().toString()
+        if newest:
+            return self._scan(name, list(newest.values()), schema)
+        if schema is None:
+            raise FileNotFoundError(f"table {name!r} has no partitions yet")
+        return self.spark.createDataFrame([], schema)
+
+    def replace_partitions(self, name: str, df: DataFrame, by: str) -> int:
         """Replace exactly the ``by`` partitions present in ``df`` with its rows.
 
-        ``df`` may read the table itself: it is first staged in a folder of its
-        own, and only then copied over the touched partitions with Spark's dynamic
-        partition overwrite. The staging folder, made by this call, is removed.
+        ``df`` may read the table itself. Until the new version is complete, readers see the
+        old partitions, so a job that dies on the way loses nothing.
         """
-        import uuid
-
-        staging = f"{self.table_path(name)}/_staging-{uuid.uuid4().hex}"
-        df.write.partitionBy(by).parquet(staging)
-        staged = self.spark.read.schema(df.schema).parquet(staging)
-        if staged.isEmpty():  # nothing to replace, as after a batch without a usable row
-            self._fs.delete(self._Path(staging), True)
-            return
-        (staged.select(*[c for c in df.columns]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(by)
-         .parquet(self._current(name)))
-        self._fs.delete(self._Path(staging), True)
+        return self._write(name, df, "part", by)

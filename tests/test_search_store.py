@@ -135,12 +135,26 @@ def test_table_store_versions_and_rollback(spark):
     store.rollback("t", 2)
     assert sorted(r.id for r in store.read("t").collect()) == [1, 2]
     # A folder without a commit marker is not a version.
-    os.makedirs(os.path.join(root, "t", "v=00000099.full"))
+    os.makedirs(os.path.join(root, "t", "table_version=00000099.full"))
     assert store.latest_version("t") == 4
+    # It doesn't stop the next write either.
+    store.append("t", spark.createDataFrame([(5, "e")], "id long, v string"))
+    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 5]
     empty = store.read("missing", schema="id long")
     assert empty.count() == 0
 
 
+def test_many_appends_are_one_scan(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for i in range(40):
+        store.append("t", spark.range(i, i + 1), partition_by=None)
+        store.append("dated", spark.range(i, i + 1).selectExpr("id", "id % 3 as day"), partition_by="day")
+    for table in ("t", "dated"):
+        read = store.read(table)
+        assert sorted(r.id for r in read.collect()) == list(range(40))
+        assert read._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_batch_encoder_plugs_into_embed_documents(spark):
     def encode(texts):
         # A stand-in encoder for the test: letter counts of a few characters.
