@@ -143,3 +143,20 @@ def stale_profiles(prices: DataFrame, companies: DataFrame, run_dates: DataFrame
     return joined.select("ticker", "latest_profile_date", "latest_bar_date",
                          behind.alias("runs_behind"),
                          F.coalesce(behind > max_runs_behind, F.lit(True)).alias("stale"))
+
+
+def feed_latency(landed: dict[str, DataFrame], landing_time: str = "21:30:00") -> DataFrame:
+    """Per feed and run, minutes from the scheduled landing (UTC) to the last row ingested.
+
+    A repeat of an earlier run is measured from that run's schedule, so it shows its delay in
+    full. A feed that finished early has a negative latency.
+    """
+    rows = None
+    for feed, landing in landed.items():
+        part = landing.select(F.lit(feed).alias("feed"), "batch_id", "run_date", "ingested_at")
+        rows = part if rows is None else rows.unionByName(part)
+    scheduled = F.to_timestamp(F.concat_ws(" ", F.col("run_date").cast("string"), F.lit(landing_time)))
+    late = F.unix_micros("last_ingested_at") - F.unix_micros("scheduled_at")
+    return (rows.groupBy("feed", "batch_id", "run_date").agg(F.max("ingested_at").alias("last_ingested_at"))
+            .select("feed", "batch_id", "run_date", scheduled.alias("scheduled_at"), "last_ingested_at")
+            .withColumn("latency_minutes", late / 60e6))

@@ -74,7 +74,7 @@ def price_fields(rows: DataFrame, ctx: RunContext, keep=()) -> DataFrame:
         ts_lit(ctx.now).alias("processed_at"))
 
 
-def clean_prices(bronze: DataFrame, ctx: RunContext) -> DataFrame:
+def clean_prices(bronze: DataFrame, ctx: RunContext, keep=()) -> DataFrame:
     """Silver prices: newest bar per (ticker, date), **then** valid closes only.
 
     Deduplicating before validating means an invalid newest row removes that day
@@ -82,7 +82,7 @@ def clean_prices(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     """
     newest = latest_per_key(bronze, ["ticker", "snapshot_date"],
                             [F.col("ingested_at").desc(), F.col("batch_id").desc()])
-    return price_fields(newest.filter(F.col("close") > 0), ctx)
+    return price_fields(newest.filter(F.col("close") > 0), ctx, keep)
 
 
 def news_fields(rows: DataFrame, ctx: RunContext, run_date=None, keep=()) -> DataFrame:

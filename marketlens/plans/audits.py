@@ -151,3 +151,10 @@ def stale_profiles(spark: SparkSession, data_dir: str, max_runs_behind: int = 5)
             .unionByName(land.news_deliveries.select("run_date")))
     return audit.stale_profiles(layers.silver_prices, layers.bronze_companies, runs,
                                 max_runs_behind)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from each run's scheduled landing to the last row each feed ingested for it."""
+    land = Layers(spark, data_dir).landing
+    return audit.feed_latency({"profiles": land.profile_responses, "bars": land.bar_responses,
+                               "news": land.news_deliveries})

@@ -132,3 +132,28 @@ def news_answers(layers: Layers) -> DataFrame:
                .select("call_id", "article_id", F.lit("keyword").alias("method"),
                        F.lit(None).cast("int").alias("hit_rank"), "ticker", "title", "sentiment"))
     return vector.unionByName(keyword)
+
+
+def news_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the assistant reads for each news-search call: its hits in order, with their texts.
+
+    Calls whose query has no usable vector are answered by keyword.
+    """
+    layers = Layers(spark, data_dir)
+    corpus, docs, calls, queries = _vector_inputs(layers)
+    by_vector = queries.select("call_id", F.lit("vector").alias("method"))
+    by_keyword = (calls.join(queries, "call_id", "left_anti")
+                  .select("call_id", F.lit("keyword").alias("method")))
+    near = search.similarity_search(docs, queries).select("call_id", "article_id", "hit_rank")
+    matching = search.keyword_search(layers.silver_news, calls.join(queries, "call_id", "left_anti")).select(
+        "call_id", "article_id", F.lit(0).alias("hit_rank"))
+    texts = corpus.select("article_id", F.struct(
+        "ticker", "title", "description", "sentiment", "published_utc").alias("hit"))
+    # A call has at most as many hits as its limit allows.
+    lists = (near.unionByName(matching).join(texts, "article_id").groupBy("call_id")
+             .agg(F.sort_array(F.collect_list(F.struct("hit_rank", "article_id", "hit"))).alias("found")))
+    hits = F.coalesce(F.transform("found", lambda f: f["hit"]), F.array().cast(
+        "array<struct<ticker:string,title:string,description:string,sentiment:string,published_utc:string>>"))
+    return (by_vector.unionByName(by_keyword).join(lists, "call_id", "left")
+            .select("call_id", "method", hits.alias("hits"))
+            .select("call_id", "method", F.size("hits").alias("hit_count"), "hits"))
