@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketlens.context import RunContext
 from marketlens.operators import clean, ingest, versions
-from marketlens.operators.changes import COMPANIES, PRICES, CapturedTable, rewrite_events
+from marketlens.operators.changes import COMPANIES, PRICES, CapturedTable, net_changes, rewrite_events, to_events
 from marketlens.operators.changes import snapshot_events as snapshot_rows
 from marketlens.operators.merge import latest_per_key
 from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, NEWS_KEYS, NEWS_ORDER, PRICE_KEYS,
@@ -23,6 +23,9 @@ from marketlens.plans.layers import (COMPANY_KEYS, COMPANY_ORDER, NEWS_KEYS, NEW
 PRICE_COMPARE = ["open", "high", "low", "close", "volume", "vwap", "transactions",
                  "daily_return_pct", "price_range", "is_up_day"]
 
+# Columns that say when a row was written or read, not what it holds.
+RUN_COLUMNS = {"run_date", "ingested_at", "processed_at", "article_age_days", "valid_from", "valid_to"}
+
 
 class History:
     """Batch-versioned bronze and silver tables of one data folder."""
@@ -150,3 +153,17 @@ class History:
         history, prepare = self.silver_history(table)
         return rewrite_events(history, table, first, last, self.batches, self.ctx, prepare,
                               as_change_rows)
+
+    def net_events(self, table: CapturedTable) -> DataFrame:
+        """INSERT, UPDATE and DELETE events of the rows that really changed, from version 2 on."""
+        history, prepare = self.silver_history(table)
+        if prepare is not None:
+            history = prepare(history, None)
+        compare = [c for c in history.columns if c not in RUN_COLUMNS]
+        shown = self.batches.select(F.col("version").alias("as_of"), F.col("run_date").alias("_run_date"))
+        committed = self.batches.select(F.col("version").alias("commit_version"), "commit_ts")
+        rows = (net_changes(history, table.keys, compare).where("commit_version >= 2")
+                .join(shown, "as_of").join(committed, "commit_version"))
+        if "article_age_days" in rows.columns:
+            rows = rows.withColumn("article_age_days", F.datediff("_run_date", F.to_date("published_ts")))
+        return to_events(rows, table, F.col("operation"), F.col("commit_version"), F.col("commit_ts"), self.ctx)

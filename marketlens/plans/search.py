@@ -157,3 +157,13 @@ def news_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return (by_vector.unionByName(by_keyword).join(lists, "call_id", "left")
             .select("call_id", "method", hits.alias("hits"))
             .select("call_id", "method", F.size("hits").alias("hit_count"), "hits"))
+
+
+def news_topics(spark: SparkSession, data_dir: str, topics: int = 40) -> DataFrame:
+    """All news articles with a usable vector, grouped by what they are about."""
+    layers = Layers(spark, data_dir)
+    vectors = search.latest_vectors(layers.landing.text_vectors).where("kind = 'news'").select(
+        F.col("text_id").alias("article_id"), "vector")
+    store = TableStore(spark, new_work_dir(spark, "topics"))
+    store.overwrite("news_vectors", vectors.join(layers.silver_news, "article_id", "left_semi"))
+    return search.group_by_topic(store.read("news_vectors", schema=vectors.schema), topics)
