@@ -1,17 +1,20 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 Each document gets a few counts over its whole text. A rule rejects a document when one
-score exceeds a cutoff. Cutoffs are chosen per language from labelled documents: a cutoff
-is admissible if an exact binomial test shows that the rule rejects at most its share of
-``MAX_FALSE_REJECTION`` of the good documents of that language. The error probability is
-divided among all rules and languages. The cutoffs of one rule need no further division: they
-count as tested from the laxest on, up to the first failure. Of the admissible cutoffs the
-strictest is used. Where the labels can't prove any cutoff safe, the rule stays off.
+score exceeds a cutoff. The cutoffs of all rules form one chain of settings, fixed beforehand
+from lax to strict. Labelled documents choose a setting per language: it is admissible if an
+exact binomial test shows that its rules together reject at most ``MAX_FALSE_REJECTION`` of the
+good documents of that language. The error probability is divided among the languages. The
+settings need no further division: they count as tested from the laxest on, up to the first
+failure. Of the admissible settings the strictest is used. Where the labels can't prove any
+safe, the rules stay off; with four languages that takes fewer than 217 good documents in one.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +39,22 @@ RULES = {
 }
 
 
+def _chain() -> list[dict[str, float]]:
+    """Cutoffs for all rules from lax to strict. Each setting tightens one rule by one step, and
+    all rules get from their laxest to their strictest cutoff at the same pace."""
+    steps = sorted((i / (len(cutoffs) - 1), name, cutoff)
+                   for name, cutoffs in RULES.items() for i, cutoff in enumerate(reversed(cutoffs)))
+    settings, current = [], {}
+    for _, name, cutoff in steps:
+        current = current | {name: cutoff}
+        if len(current) == len(RULES):
+            settings.append(current)
+    return settings
+
+
+SETTINGS = _chain()
+
+
 def _repeated_words(text_words: Column) -> Column:
     """How many words lie in a 3-word window that the text holds twice or more."""
 
@@ -134,25 +153,25 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 
 def certified_cutoffs(counts: DataFrame, labels: DataFrame, max_rejection: float = MAX_FALSE_REJECTION,
                       error: float = ERROR_PROBABILITY) -> DataFrame:
-    """``stratum``, ``rule``, ``cutoff``: the strictest cutoffs proven safe on the labels.
+    """``stratum`` and ``cutoffs`` (by rule): the strictest setting proven safe on the labels.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). Rules and strata share ``error``
-    equally, and the rules share ``max_rejection``. A stricter cutoff never rejects fewer, so
-    if it passes its test, all laxer ones have passed before it.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). Strata share ``error`` equally. A
+    stricter setting never rejects fewer, so if it passes its test, all laxer ones have passed
+    before it. Strata without a safe setting have no row.
     """
     good = (counts.where(~base_failed())
-            .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id"))
-    tries = [(name, cutoff) for name, cutoffs in RULES.items() for cutoff in cutoffs]
-    score = scores()
-    held = good.groupBy("stratum").agg(F.count("*").alias("trials"), *(
-        F.count_if(score[name] > cutoff).alias(f"hits_{i}") for i, (name, cutoff) in enumerate(tries)))
+            .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
+            .select("stratum", *(score.alias(name) for name, score in scores().items())))
+    rejected = lambda setting: reduce(or_, (F.col(name) > cutoff for name, cutoff in setting.items()))
+    held = good.groupBy("stratum").agg(
+        F.count("*").alias("trials"), F.array(*(F.count_if(rejected(x)) for x in SETTINGS)).alias("hits"))
     strata = held.agg(F.count("*").alias("strata"))
-    tests = held.crossJoin(F.broadcast(strata)).select("stratum", "trials", "strata", F.explode(F.array(*(
-        F.struct(F.lit(name).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"hits_{i}").alias("hits"))
-        for i, (name, cutoff) in enumerate(tries)))).alias("test")).select("*", "test.*")
-    chance = binomial_tail(F.col("hits"), F.col("trials"), max_rejection / len(RULES))
-    return (tests.where(chance <= error / (len(RULES) * F.col("strata")))
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    tests = held.crossJoin(F.broadcast(strata)).select(
+        "stratum", "trials", "strata", F.posexplode("hits").alias("setting", "hits"))
+    chance = binomial_tail(F.col("hits"), F.col("trials"), max_rejection)
+    cutoffs = F.array(*(F.create_map(*(F.lit(x) for pair in setting.items() for x in pair)) for setting in SETTINGS))
+    return (tests.where(chance <= error / F.col("strata")).groupBy("stratum").agg(F.max("setting").alias("setting"))
+            .select("stratum", F.get(cutoffs, F.col("setting")).alias("cutoffs")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
@@ -163,8 +182,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     Labels without a document, or with a null id or quality, are ignored.
     """
     counts = stage(text_counts(docs, text, key, stratum), "text-counts")
-    cutoffs = (certified_cutoffs(counts, labels).groupBy(F.col("stratum").alias("_stratum"))
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    cutoffs = certified_cutoffs(counts, labels).withColumnRenamed("stratum", "_stratum")
     broken = F.array_compact(F.array(*(
         F.when(score > F.try_element_at("cutoffs", F.lit(name)), F.lit(name)) for name, score in scores().items())))
     return (counts.join(cutoffs, counts["stratum"].eqNullSafe(cutoffs["_stratum"]), "left")

@@ -107,6 +107,16 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
             ("en", 0, False): 4000, ("en", 1, True): 16000, ("xx", 1, True): 1}
 
 
+def test_few_hundred_labels_suffice_for_cutoffs(spark):
+    plain, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}$$$" for i in range(60))
+    good = {"en": 900, "de": 300, "fr": 217, "es": 216}
+    rows = [(plain, lang, 1) for lang, n in good.items() for _ in range(n)] + [(junk, lang, 0) for lang in good]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    found = quality.judge_quality(table, table.select("doc_id", "quality")).join(table, "doc_id")
+    assert found.where("quality = 1 and not kept").count() == 0
+    assert {r.lang for r in found.where("quality = 0 and kept").collect()} == {"es"}
+
+
 def test_mixture_meets_its_targets(spark):
     sizes = {"big": 4000, "middle": 900, "small": 400, None: 300}
     rows = [(i, "a b c d e", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
