@@ -2,10 +2,15 @@
 
 Values are found by pattern and then validated, so that other digits stay as they are:
 payment card numbers by their check digit, IPv4 addresses by the range of their parts, dates
-by the calendar, phone numbers by their shape. Each is run through a keyed Feistel network
-over exactly the values that its format allows. That is a permutation: equal values get equal
-pseudonyms in all documents, different ones get different ones, and whoever holds the key can
-invert it. Mail addresses have no such finite format; theirs is a keyed digest.
+by the calendar, phone numbers by their shape and count of digits. These are all numbers with
+a plus sign, and the usual national forms of North America, Spain and countries that dial a
+leading zero; ten digits in a row without such a zero may be anything, and stay.
+
+Each value is run through a keyed Feistel network over exactly the values that its format
+allows. That is a permutation: equal values get equal pseudonyms in all documents, different
+ones get different ones, and whoever holds the key can invert it. To be found again, phone and
+card numbers keep the digits that tell their kind: the country code or else the first digit.
+Mail addresses have no such finite format; theirs is a keyed digest.
 """
 
 from __future__ import annotations
@@ -19,7 +24,18 @@ ROUNDS = 8
 
 _START, _END = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 CARD = _START + r"\d(?:[ -]?\d){12,18}" + _END
-PHONE = _START + r"\+\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}" + _END
+# Forms of a known length come first: more digits may follow a number.
+_GAP = r"(?:[ ./-]|[ -]?\(|\)[ -]?)?"
+PHONE = _START + r"\+(?:" + "|".join(_form + _END for _form in (
+    r"\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}",
+    rf"3[34](?:{_GAP}\d){{9}}", rf"44(?:{_GAP}\d){{10}}", rf"\d(?:{_GAP}\d){{6,14}}")) + ")"
+NATIONAL_PHONE = _START + "(?:" + "|".join(_form + _END for _form in (
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"0[1-9](?:[ .-]?\d\d){4}", r"0[1-9](?:[ .-]?\d){7,10}", r"00(?:[ .-]?\d){8,15}",
+    r"\(0\d{1,5}\)[ -]?\d(?:[ .-]?\d){4,8}", r"0[1-9]\d{1,3} ?/ ?\d(?:[ -]?\d){4,8}",
+    r"[6-9]\d\d(?:[ -]\d{3}){2}", r"[6-9]\d\d(?:[ -]\d\d){3}", r"[89]\d[ -]\d{3}(?:[ -]\d\d){2}")) + ")"
+# No country code begins another; those not listed have three digits.
+_COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ADDRESS = _START + r"\d{1,3}(?:\.\d{1,3}){3}" + _END
 DATE = _START + r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d{4}[.]\d\d[.]\d\d|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4}|\d\d[.]\d\d[.]\d{4})" + _END
 MAIL = r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
@@ -90,18 +106,20 @@ def _refill(value: Column, digits: Column) -> Column:
 def _card(value: Column, secret: str, inverse: bool) -> Column:
     def valid_or_same(digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        fresh = bind(permute_digits(payload, secret, inverse), lambda p: F.concat(p, check_digit(p)))
+        fresh = bind(F.concat(F.left(digits, F.lit(1)), permute_digits(
+            F.substring(payload, F.lit(2), F.length(payload)), secret, inverse)), lambda p: F.concat(p, check_digit(p)))
         return F.when(F.right(digits, F.lit(1)) == check_digit(payload), _refill(value, fresh)).otherwise(value)
 
     return bind(F.regexp_replace(value, r"\D", ""), valid_or_same)
 
 
 def _phone(value: Column, secret: str, inverse: bool) -> Column:
-    """The country code stays."""
+    """The country code stays; without one, the first digit and a zero before it do."""
     def refilled(digits: Column) -> Column:
-        code = F.length(digits) - 10
-        return _refill(value, F.concat(F.substring(digits, F.lit(1), code),
-                                       permute_digits(F.right(digits, F.lit(10)), secret, inverse)))
+        code = F.when(value.startswith("+"), F.regexp_extract(digits, _COUNTRY_CODE, 0)).otherwise(
+            F.regexp_extract(digits, r"^0?\d", 0))
+        return bind(code, lambda c: _refill(value, F.concat(
+            c, permute_digits(F.substring(digits, F.length(c) + 1, F.length(digits)), secret, inverse))))
 
     return bind(F.regexp_replace(value, r"\D", ""), refilled)
 
@@ -152,7 +170,7 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", inverse: bool
     of a column of that name. A null text stays null, with none. ``inverse`` restores what
     the same ``secret`` changed, except for mail addresses.
     """
-    pattern = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD))
+    pattern = "|".join((MAIL, PHONE, ADDRESS, DATE, NATIONAL_PHONE, CARD))
 
     def pseudonym(value: Column) -> Column:
         whole_value = lambda p: value.rlike(f"^(?:{p})$")
@@ -160,6 +178,7 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", inverse: bool
                 .when(value.startswith("+"), _phone(value, secret, inverse))
                 .when(whole_value(ADDRESS), _address(value, secret, inverse))
                 .when(whole_value(DATE), _date(value, secret, inverse))
+                .when(whole_value(NATIONAL_PHONE), _phone(value, secret, inverse))
                 .otherwise(_card(value, secret, inverse)))
 
     def rebuilt(found: Column) -> Column:
