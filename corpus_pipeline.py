@@ -29,10 +29,16 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates: one with the smallest id.
+
+    Rows are told apart by a number of their own, so those that repeat an id are copies like
+    any other. A row without an id stays if no other row of its group has one.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = simhash.near_duplicates(rows, key="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,25 @@ def test_stages_keep_columns_and_one_copy(spark, corpus, docs, no_docs, tmp_path
     assert {r.doc_id for r in rows.collect()} < {r[0] for r in corpus}
 
 
+def test_stages_with_null_and_repeated_ids(spark, odd_docs, tmp_path):
+    import corpus_pipeline
+
+    one = corpus_pipeline.one_of_each_group(spark, odd_docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in one) == [
+        (7, "one two three four five six seven"), (7, "something else entirely is written here"), (8, "")]
+    unique = odd_docs.where("doc_id is null and text is not null")
+    assert corpus_pipeline.one_of_each_group(spark, unique, str(tmp_path)).count() == 1
+    rows = odd_docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, rows, str(tmp_path))
+        assert result.columns == odd_docs.columns, name
+        rows = spark.createDataFrame(result.collect(), result.schema)
+    texts = [r.text for r in rows.where("epoch = 0").collect()]
+    assert texts and len(texts) == len(set(texts))
+    packed = corpus_pipeline.packed(spark, rows, str(tmp_path))
+    assert packed.where("piece = 0").count() == rows.count()
+
+
 def test_run_packs_what_the_stages_keep(spark, tmp_path):
     import corpus_pipeline
 
