@@ -27,9 +27,12 @@ SEED = 17
 _TRIES, _PASSES = 32, 5
 
 
-def word_count(text: str = "text") -> Column:
-    """The number of words: the length of a document unless another measure is given."""
-    return F.regexp_count(whole(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+def byte_count(text: str = "text") -> Column:
+    """The UTF-8 bytes of a document: its length in tokens unless another measure is given.
+
+    Unlike words, they also measure languages that put no spaces between words.
+    """
+    return F.octet_length(whole(text)).cast("long")
 
 
 def find_exponent(sources: DataFrame, target_entropy: float = TARGET_ENTROPY,
@@ -74,7 +77,7 @@ def _rank(block: Column, epoch: Column) -> Column:
 def source_plan(docs: DataFrame, target_entropy: float = TARGET_ENTROPY, max_epochs: float = MAX_EPOCHS,
                 tokens: Column | None = None, source: str = "source", key: str = "doc_id") -> DataFrame:
     """One row per source: ``tokens``, ``weight``, ``epochs`` and the blocks of the last epoch."""
-    count = word_count() if tokens is None else tokens
+    count = byte_count() if tokens is None else tokens
     blocks = stage(docs.groupBy(F.col(source).alias("source"), _block(key).alias("block"))
                    .agg(F.sum(count).alias("tokens")), "source-blocks")
     sources = blocks.groupBy("source").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))

@@ -137,6 +137,12 @@ def test_mixture_meets_its_targets(spark):
     assert limited.agg(F.max("count")).first()[0] == 2
 
 
+def test_texts_without_spaces_are_not_small(spark):
+    rows = [(i, "word " * 20, "en") for i in range(300)] + [(300 + i, "漢字" * 17, "ja") for i in range(300)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert mixed.where("source = 'ja'").count() == 300
+
+
 def test_block_ranks_are_permutations(spark):
     ranks = spark.range(mixing.BLOCKS).select(*(mixing._rank(F.col("id"), F.lit(e)).alias(f"e{e}") for e in range(4)))
     rows = ranks.collect()
