@@ -23,6 +23,7 @@ from marketlens.llm.tokens import Vocabulary
 
 CAPACITY = 2048
 PARTITION_PIECES = 100_000
+ROUNDS = 64
 _PACKED = "item long, length long, sequence_id long, offset long, reopened boolean"
 
 
@@ -127,12 +128,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
     needed = sequences_needed(counts)
 
     waiting, left, settled, used = pieces, int(counts.sum()), [], 0
-    for round_ in range(64):
+    for round_ in range(ROUNDS):
         partitions = -(-left // partition_pieces) or 1
         packed = stage(_pack_partitions(waiting, partitions, round_, capacity), "packed")
-        facts = packed.agg(F.count_distinct("sequence_id").alias("sequences"),
+        facts = packed.agg(F.count("*").alias("pieces"), F.count_distinct("sequence_id").alias("sequences"),
                            F.count_if("reopened").alias("reopened")).first()
-        if partitions == 1 or used + facts.sequences <= needed or facts.reopened > 0.9 * left:
+        if facts.pieces != left:
+            raise RuntimeError(f"{left} pieces were to be packed, but {facts.pieces} were")
+        if (partitions == 1 or round_ == ROUNDS - 1 or used + facts.sequences <= needed
+                or facts.reopened > 0.9 * left):
             settled.append(packed)
             break
         settled.append(packed.where("not reopened"))
