@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (exact_dedup, language, line_dedup, mixing, packing, pseudonyms, quality, simhash,
-                            token_store)
+from marketlens.llm import (exact_dedup, language, line_dedup, minhash, mixing, packing, pseudonyms, quality,
+                            simhash, token_store)
 from marketlens.llm.tokens import Vocabulary
 from marketlens.session import new_work_dir
 
@@ -65,6 +65,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", simhash.hex_digits("fingerprint").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and the group of similar documents it belongs to."""
+    found = minhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that saw none of a held-out fifth."""
     docs = _table(spark, data_dir, "documents")
