@@ -142,10 +142,9 @@ class History:
     # change log ------------------------------------------------------------
     def snapshot_events(self, table: CapturedTable) -> DataFrame:
         """Version-0 INSERT events of the table after the first batch."""
-        first = self.version_of(1)
-        ctx = RunContext(run_date=first["run_date"], now=self.ctx.now)
-        commit_ts = F.lit(first["commit_ts"].strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-        return snapshot_rows(self.silver_at(table, 1), table, commit_ts, ctx)
+        committed = self.batches.select(F.col("version").alias("_version"), "commit_ts")
+        rows = self.silver_at(table, 1).withColumn("_version", F.lit(1).cast("long")).join(committed, "_version")
+        return snapshot_rows(rows, table, F.col("commit_ts"), self.ctx)
 
     def rewrite_events(self, table: CapturedTable, first: int, last: int,
                        as_change_rows: bool = False) -> DataFrame:
