@@ -1,10 +1,10 @@
 """Pseudonyms for personal data that keep its format.
 
 Values are found by pattern and then validated, so that other digits stay as they are:
-payment card numbers by their check digit, IPv4 addresses by the range of their parts, dates
-by the calendar, phone numbers by their shape and count of digits. These are all numbers with
-a plus sign, and the usual national forms of North America, Spain and countries that dial a
-leading zero; ten digits in a row without such a zero may be anything, and stay.
+payment card numbers and IBANs by their check digits, IPv4 addresses by the range of their
+parts, dates by the calendar. Phone numbers are those with a plus sign, North American ones by
+their numbering rules, and other national forms only after a word such as "tel" or "call":
+without one, such digits may as well be an amount or an order number.
 
 Each value is run through a keyed Feistel network over exactly the values that its format
 allows. That is a permutation: equal values get equal pseudonyms in all documents, different
@@ -29,11 +29,16 @@ _GAP = r"(?:[ ./-]|[ -]?\(|\)[ -]?)?"
 PHONE = _START + r"\+(?:" + "|".join(_form + _END for _form in (
     r"\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}",
     rf"3[34](?:{_GAP}\d){{9}}", rf"44(?:{_GAP}\d){{10}}", rf"\d(?:{_GAP}\d){{6,14}}")) + ")"
-NATIONAL_PHONE = _START + "(?:" + "|".join(_form + _END for _form in (
-    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+# Area codes and exchanges of North America never begin with 0 or 1.
+AMERICAN_PHONE = _START + r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}" + _END
+# Words that announce a phone number, and what may stand between them and it.
+_CUE = (r"\b(?i:t[eé]l(?:[eé](?:ph|f)on[eo]?)?|phone|mobile?|cell|fax|call|text|sms|whatsapp|appele[rz]|rufen|llam[ae]r?)\b"
+        r"(?i:[ .:]{1,3}(?:me|us|at|on|no|number|nr|sie|unter|au|al))*[ .:]{1,3}")
+NATIONAL_PHONE = _CUE + "(?:" + "|".join(_form + _END for _form in (
     r"0[1-9](?:[ .-]?\d\d){4}", r"0[1-9](?:[ .-]?\d){7,10}", r"00(?:[ .-]?\d){8,15}",
     r"\(0\d{1,5}\)[ -]?\d(?:[ .-]?\d){4,8}", r"0[1-9]\d{1,3} ?/ ?\d(?:[ -]?\d){4,8}",
     r"[6-9]\d\d(?:[ -]\d{3}){2}", r"[6-9]\d\d(?:[ -]\d\d){3}", r"[89]\d[ -]\d{3}(?:[ -]\d\d){2}")) + ")"
+IBAN = _START + r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?" + _END
 # No country code begins another; those not listed have three digits.
 _COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ADDRESS = _START + r"\d{1,3}(?:\.\d{1,3}){3}" + _END
@@ -113,6 +118,29 @@ def _card(value: Column, secret: str, inverse: bool) -> Column:
     return bind(F.regexp_replace(value, r"\D", ""), valid_or_same)
 
 
+def _remainder_97(text: Column) -> Column:
+    """What is left when ``text``, with letters from A as 10 on, is divided by 97."""
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), rest * 10 + c.try_cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(add(rest, c)))
+
+
+def _iban(value: Column, secret: str, inverse: bool) -> Column:
+    """Country, letters and spaces stay; the account's digits are permuted and the check number renewed."""
+    country, account = F.left(value, F.lit(2)), F.substring(value, F.lit(5), F.length(value))
+    plain = lambda text: F.regexp_replace(text, " ", "")
+
+    def checked(fresh: Column) -> Column:
+        check = 98 - _remainder_97(F.concat(plain(fresh), country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), fresh)
+
+    fresh = bind(F.regexp_replace(account, r"\D", ""), lambda digits: F.when(
+        F.length(digits) > 1, _refill(account, permute_digits(digits, secret, inverse))).otherwise(account))
+    valid = _remainder_97(F.concat(plain(account), F.left(value, F.lit(4)))) == 1
+    return F.when(valid, bind(fresh, checked)).otherwise(value)
+
+
 def _phone(value: Column, secret: str, inverse: bool) -> Column:
     """The country code stays; without one, the first digit and a zero before it do."""
     def refilled(digits: Column) -> Column:
@@ -124,6 +152,17 @@ def _phone(value: Column, secret: str, inverse: bool) -> Column:
     return bind(F.regexp_replace(value, r"\D", ""), refilled)
 
 
+def _american_phone(value: Column, secret: str, inverse: bool) -> Column:
+    """The first digits of area code and exchange stay, so the number remains a possible one."""
+    def refilled(digits: Column) -> Column:
+        part = lambda start, n: F.substring(digits, F.length(digits) - 10 + start, F.lit(n))
+        fresh = permute_digits(F.concat(part(2, 2), part(5, 6)), secret, inverse)
+        return bind(fresh, lambda p: _refill(value, F.concat(
+            F.left(digits, F.length(digits) - 9), F.left(p, F.lit(2)), part(4, 1), F.right(p, F.lit(6)))))
+
+    return bind(F.regexp_replace(value, r"\D", ""), refilled)
+
+
 def _address(value: Column, secret: str, inverse: bool) -> Column:
     def permuted(parts: Column) -> Column:
         pair = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), secret, inverse)
@@ -170,15 +209,17 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", inverse: bool
     of a column of that name. A null text stays null, with none. ``inverse`` restores what
     the same ``secret`` changed, except for mail addresses.
     """
-    pattern = "|".join((MAIL, PHONE, ADDRESS, DATE, NATIONAL_PHONE, CARD))
+    pattern = "|".join((MAIL, PHONE, IBAN, ADDRESS, DATE, AMERICAN_PHONE, NATIONAL_PHONE, CARD))
 
     def pseudonym(value: Column) -> Column:
         whole_value = lambda p: value.rlike(f"^(?:{p})$")
         return (F.when(value.contains("@"), value if inverse else _mail(value, secret))
                 .when(value.startswith("+"), _phone(value, secret, inverse))
+                .when(value.rlike(r"^[A-Z]{2}\d"), _iban(value, secret, inverse))
+                .when(value.rlike(r"^\p{L}"), _phone(value, secret, inverse))  # after its announcing word
                 .when(whole_value(ADDRESS), _address(value, secret, inverse))
                 .when(whole_value(DATE), _date(value, secret, inverse))
-                .when(whole_value(NATIONAL_PHONE), _phone(value, secret, inverse))
+                .when(whole_value(AMERICAN_PHONE), _american_phone(value, secret, inverse))
                 .otherwise(_card(value, secret, inverse)))
 
     def rebuilt(found: Column) -> Column:

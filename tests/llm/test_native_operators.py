@@ -180,24 +180,40 @@ def test_phone_numbers_in_usual_forms(spark):
     # Phone numbers made up for this test; what stays of each is given beside it.
     phones = {"+33 1 23 45 67 89": "33", "+49 30 12345678": "49", "+34 612 345 678": "34", "+44 7911 123456": "44",
               "+44 (0)20 7946 0958": "44", "+352 27 12 34": "352", "+33123456789": "33", "(743) 555-3824": "7",
-              "743-555-3824": "7", "1-743-555-3824": "1", "01 23 45 67 89": "01", "06.12.34.56.78": "06",
+              "743-555-3824": "7", "1-743-555-3824": "17", "01 23 45 67 89": "01", "06.12.34.56.78": "06",
               "0612345678": "06", "030 12345678": "03", "030/12345678": "03", "(030) 12345678": "03",
               "07911 123456": "07", "020 7946 0958": "02", "612 345 678": "6", "91 234 56 78": "9",
               "0033 1 23 45 67 89": "00"}
-    others = ["3.14159265358", "0.123456789", "1700000000", "10 000 000", "+12345", "2001-02-30", "4539578763621487"]
-    texts = [f"call {p} 2020 or {p}, now." for p in phones] + [f"about {x}." for x in others]
+    others = ["3.14159265358", "0.123456789", "1700000000", "10 000 000", "+12345", "2001-02-30", "4539578763621487", "0123456789",
+              "750 000 000 euros", "0612345678", "91 234 56 78", "143-555-3824", "743-155-3824", "order 030 12345678"]
+    texts = [f"call {p} 2020 or tel.: {p}, now." for p in phones] + [f"about {x}." for x in others]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = pseudonyms.pseudonymise(docs, "s1")
     found = [r.text for r in out.orderBy("doc_id").collect()]
     shape = lambda text: re.sub(r"\d", "9", text)
     for (phone, kept), text in zip(phones.items(), found):
-        fresh = text.split(" or ")[1].removesuffix(", now.")
+        fresh = text.split(" or tel.: ")[1].removesuffix(", now.")
         assert fresh != phone and shape(fresh) == shape(phone) and re.sub(r"\D", "", fresh).startswith(kept)
         assert phone not in text
     assert found[len(phones):] == texts[len(phones):]
     assert [r.text for r in pseudonyms.pseudonymise(out, "s1", inverse=True).orderBy("doc_id").collect()] == texts
 
 
+def test_ibans_stay_valid(spark):
+    # Published example numbers; the last has a wrong check number.
+    ibans = ["GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606", "DE88370400440532013000"]
+    docs = spark.createDataFrame([(i, f"to {x} today") for i, x in enumerate(ibans)], "doc_id long, text string")
+    out = pseudonyms.pseudonymise(docs, "s1")
+    found = [r.text for r in out.orderBy("doc_id").collect()]
+    for iban, text in zip(ibans[:3], found):
+        fresh = text[3:-6]
+        plain = fresh.replace(" ", "")
+        assert fresh != iban and re.sub(r"\d", "9", fresh) == re.sub(r"\d", "9", iban)
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert found[3] == f"to {ibans[3]} today"
+    assert [r.text[3:-6] for r in pseudonyms.pseudonymise(out, "s1", inverse=True).orderBy("doc_id").collect()] == ibans
+
+
 def test_feistel_is_a_permutation(spark):
     pair = lambda inverse, a, b: pseudonyms.feistel(a, b, F.lit(13), F.lit(7), "k", inverse)
     rows = (spark.range(91).select("id", pair(False, F.floor(F.col("id") / 7), F.col("id") % 7).alias("p"))
