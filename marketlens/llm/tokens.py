@@ -1,13 +1,15 @@
 """Encoding whole texts with a byte-level BPE vocabulary of the ``tokenizers`` library.
 
-Such a vocabulary never joins characters across the start of a word, so a text's ids are
+Many such vocabularies never join characters across the start of a word, so a text's ids are
 those of its words one after another. Texts repeat their words, hence each batch is reduced
 to its different words and only words that the worker hasn't met yet reach the library.
-Texts in which white space meets white space are encoded whole.
+Texts in which white space meets white space are encoded whole, and so are all texts if the
+vocabulary splits them by any other rule.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -27,6 +29,20 @@ _CACHED_WORDS = 250_000
 _SLICE_BYTES = 5 << 20
 
 
+def splits_at_words(vocabulary: str) -> bool:
+    """Whether a vocabulary's JSON splits texts as the word split below does.
+
+    That is the usual byte-level rule, applied to the text as it is. Added tokens may not hold or
+    swallow characters at which words are split.
+    """
+    rules = json.loads(vocabulary)
+    split = rules.get("pre_tokenizer") or {}
+    added = rules.get("added_tokens") or []
+    return (rules["model"].get("type") == "BPE" and rules.get("normalizer") is None and split.get("type") == "ByteLevel"
+            and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+            and not any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or set(t["content"]) & set(" \n.,") for t in added))
+
+
 class Encoder:
     """Encodes Arrow string arrays; made once per worker process from the vocabulary's JSON."""
 
@@ -36,6 +52,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.by_words = splits_at_words(vocabulary)
         self._cache: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -79,7 +96,7 @@ class Encoder:
         while done < len(texts):
             upto = int(np.searchsorted(ends, (ends[done - 1] if done else 0) + _SLICE_BYTES, "right"))
             part = texts.slice(done, max(upto - done, 1))
-            joined = pc.match_substring_regex(part, _JOINED_SPACES)
+            joined = pc.match_substring_regex(part, _JOINED_SPACES if self.by_words else "")
             ids, stops = self._by_words(pc.if_else(joined, "", part))
             apart = iter(self._library(part.filter(joined).to_pylist()))
             start = 0
