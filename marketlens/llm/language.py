@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.staging import prepare_python
 
 BUCKETS = 1 << 16
-# About this many documents of each language are learned from, of at most so many languages
-# (the most frequent ones): the whole sample is bounded whatever the size of the corpus.
+# About this many documents of each language are learned from, and fewer if all languages
+# together would exceed the whole sample, which is bounded whatever the size of the corpus.
 DOCUMENTS_PER_LANGUAGE = 500
-MAX_LANGUAGES = 200
+SAMPLED_DOCUMENTS = 8000
 DIMENSIONS, EPOCHS, RATE = 16, 8, 0.5
 # Share of rightly named documents that the threshold may reject.
 MAX_REJECTED = 0.002
@@ -69,8 +69,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def _examples(docs: DataFrame, per_language: int, text: str, lang: str, key: str) -> list:
     """Bags of the whole texts of sampled documents, and of a short passage from each."""
-    sizes = (docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).count()
-             .orderBy(F.desc("count"), "_lang").limit(MAX_LANGUAGES))
+    sizes = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).count()
+    per_language = min(per_language, SAMPLED_DOCUMENTS / max(sizes.count(), 1))
     draw = F.pmod(F.xxhash64(F.lit(_SEED), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     sample = (docs.join(sizes, docs[lang] == sizes["_lang"])
               .where(draw < per_language / F.col("count"))

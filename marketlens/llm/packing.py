@@ -3,8 +3,8 @@
 Documents are dealt to partitions, and each packs its own by best fit, longest first. A lower
 bound from dual feasible functions certifies partitions that need no fewer sequences. Others
 have a gap: they put the documents of all sequences with room back; certified ones put back
-only their emptiest. These documents are dealt anew to fewer partitions and packed again,
-until one partition has packed them all or the total meets the bound of the whole corpus.
+only their emptiest. These documents are dealt anew and packed again, until one partition has packed them all, the
+total meets the bound of the whole corpus, or a round no longer saves a sequence.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from marketlens.llm.tokens import Vocabulary
 
 CAPACITY = 2048
 PARTITION_PIECES = 100_000
-ROUNDS = 64
 _PACKED = "item long, length long, sequence_id long, offset long, reopened boolean"
 
 
@@ -128,20 +127,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
     needed = sequences_needed(counts)
 
     waiting, left, settled, used = pieces, int(counts.sum()), [], 0
-    for round_ in range(ROUNDS):
+    best, round_, before = None, 0, None
+    while True:
         partitions = -(-left // partition_pieces) or 1
         packed = stage(_pack_partitions(waiting, partitions, round_, capacity), "packed")
         facts = packed.agg(F.count("*").alias("pieces"), F.count_distinct("sequence_id").alias("sequences"),
                            F.count_if("reopened").alias("reopened")).first()
         if facts.pieces != left:
             raise RuntimeError(f"{left} pieces were to be packed, but {facts.pieces} were")
-        if (partitions == 1 or round_ == ROUNDS - 1 or used + facts.sequences <= needed
-                or facts.reopened > 0.9 * left):
+        total = used + facts.sequences
+        if best is not None and total >= best:  # these pieces keep their places of the round before
+            settled.append(before)
+            break
+        if partitions == 1 or total <= needed or not facts.reopened:
             settled.append(packed)
             break
         settled.append(packed.where("not reopened"))
         used += packed.where("not reopened").agg(F.count_distinct("sequence_id")).first()[0]
-        waiting, left = packed.where("reopened"), facts.reopened
+        waiting = before = packed.where("reopened")
+        best, left, round_ = total, facts.reopened, round_ + 1
     places = settled[0]
     for more in settled[1:]:
         places = places.union(more)

@@ -38,6 +38,22 @@ def test_stages_with_null_and_repeated_ids(spark, odd_docs, tmp_path):
     assert packed.where("piece = 0").count() == rows.count()
 
 
+def test_corpus_without_language_labels(spark, docs, tmp_path):
+    import corpus_pipeline
+    from marketlens.llm import language
+
+    unlabelled = docs.drop("lang").withColumn("lang", F.lit(None).cast("string")).select(docs.columns)
+    rows = unlabelled
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, rows, str(tmp_path))
+        rows = spark.createDataFrame(result.collect(), docs.schema)
+        if name == "language ID":
+            assert rows.count() == docs.count()
+    assert corpus_pipeline.packed(spark, rows, str(tmp_path)).where("piece = 0").count() == rows.count()
+    model = language.train(docs)
+    assert 0 < corpus_pipeline.known_languages(spark, unlabelled, str(tmp_path), model).count() < docs.count()
+
+
 def test_run_packs_what_the_stages_keep(spark, tmp_path):
     import corpus_pipeline
 
