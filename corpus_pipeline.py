@@ -16,10 +16,17 @@ from marketlens.llm.staging import stage
 from marketlens.llm.tokens import Vocabulary
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the classifier names with enough confidence."""
-    named = language.identify(docs, language.train(docs))
-    return named.where("not lang_rejected").select(*docs.columns)
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str,
+                    model: language.LanguageModel | None = None) -> DataFrame:
+    """Documents whose language the classifier names with enough confidence.
+
+    Null texts and those without a letter go. Without a trained ``model``, one is learned from the
+    documents that have a ``lang``. If there are none, no language can be told and all documents stay.
+    """
+    model = model or language.train(docs)
+    if not model.languages:
+        return docs
+    return language.identify(docs, model).where("not lang_rejected").select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
