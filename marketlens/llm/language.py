@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import prepare_python
+from marketlens.llm.staging import prepare_python, stage
 
 BUCKETS = 1 << 16
 # About this many documents of each language are learned from, and fewer if all languages
@@ -69,7 +69,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def _examples(docs: DataFrame, per_language: int, text: str, lang: str, key: str) -> list:
     """Bags of the whole texts of sampled documents, and of a short passage from each."""
-    sizes = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).count()
+    # Stored, so that Spark knows how small the table is and leaves the documents where they are.
+    sizes = stage(docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).count(), "language-sizes")
     per_language = min(per_language, SAMPLED_DOCUMENTS / max(sizes.count(), 1))
     draw = F.pmod(F.xxhash64(F.lit(_SEED), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     sample = (docs.join(sizes, docs[lang] == sizes["_lang"])
