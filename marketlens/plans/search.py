@@ -96,7 +96,7 @@ def approx_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword fallback: articles whose title or description contains the query."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, store=TableStore(spark, new_work_dir(spark, "news")))
     news = layers.silver_news
     hits = search.keyword_search(news, search.search_calls(layers.landing.tool_calls))
     return (hits.join(news.select("article_id", "ticker", "title", "description", "sentiment",
@@ -107,7 +107,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title pattern search where % and _ in the query are wildcards."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, store=TableStore(spark, new_work_dir(spark, "news")))
     news = layers.silver_news
     hits = search.title_search(news, search.search_calls(layers.landing.tool_calls))
     return (hits.join(news.select("article_id", "ticker", "title", "sentiment"), "article_id")
@@ -116,7 +116,7 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each news-search call by vector search when its query has a usable vector, else by title."""
-    return news_answers(Layers(spark, data_dir))
+    return news_answers(Layers(spark, data_dir, store=TableStore(spark, new_work_dir(spark, "news"))))
 
 
 def news_answers(layers: Layers) -> DataFrame:
@@ -139,7 +139,7 @@ def news_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Calls whose query has no usable vector are answered by keyword.
     """
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, store=TableStore(spark, new_work_dir(spark, "news")))
     corpus, docs, calls, queries = _vector_inputs(layers)
     by_vector = queries.select("call_id", F.lit("vector").alias("method"))
     by_keyword = (calls.join(queries, "call_id", "left_anti")
