@@ -10,6 +10,9 @@ runs a level and each key is rewritten a logarithmic number of times.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +45,43 @@ def document_lines(docs: DataFrame, min_chars: int, text: str = "text",
 
 
 class LineRuns:
-    """The runs of line hashes stored under ``path``, a folder of this object's own."""
+    """The runs of line hashes stored under ``path``.
+
+    Runs that an earlier job left there are taken up, so today's documents join those of all days
+    before; such jobs must agree on ``min_docs``. A run's folder names its first and last batch.
+    Runs that were merged into a longer one stay on storage but are no longer read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_docs: int = MIN_DOCS):
         self.spark, self.path, self.min_docs = spark, path, min_docs
         self.levels: list[list[DataFrame]] = [[]]
-        self._written = 0
-
-    def _write(self, keys: DataFrame) -> DataFrame:
-        self._written += 1
-        path = f"{self.path}/run-{self._written:06d}"
+        self._batches = 0
+        for first, last, name in self._stored():
+            if last > self._batches:  # else part of the run before
+                self._at(round(math.log(last - first + 1, FANOUT))).append(spark.read.parquet(f"{path}/{name}"))
+                self._batches = last
+        self._compact()  # in case the earlier job died before it could
+
+    def _stored(self) -> list[tuple[int, int, str]]:
+        """First and last batch and folder of every complete run, longer runs before their parts."""
+        complete = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batches-*/_SUCCESS")
+        found = complete.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+        names = [status.getPath().getParent().getName() for status in found or []]
+        spans = [(*map(int, name.split("-")[1:3]), name) for name in names]
+        return sorted(spans, key=lambda span: (span[0], -span[1]))
+
+    def _at(self, level: int) -> list[DataFrame]:
+        while len(self.levels) <= level:
+            self.levels.append([])
+        return self.levels[level]
+
+    def _write(self, keys: DataFrame, level: int) -> None:
+        """Store a run of the newest batches, as many as a run of ``level`` has."""
+        first = self._batches - FANOUT ** level + 1
+        # A job that died may have left an incomplete folder for the same batches.
+        path = f"{self.path}/batches-{first:06d}-{self._batches:06d}-{uuid.uuid4().hex[:8]}"
         keys.sortWithinPartitions(*HASH).write.parquet(path)
-        return self.spark.read.schema(keys.schema).parquet(path)
+        self._at(level).append(self.spark.read.schema(keys.schema).parquet(path))
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
         rows = runs[0]
@@ -74,15 +102,14 @@ class LineRuns:
             settled = run.where(F.col("n_docs") >= self.min_docs)
             same_key = [found[c] == settled[c] for c in HASH]
             found = found.join(settled, [*same_key, settled["keep_id"] >= found["keep_id"]], "left_anti")
-        self.levels[0].append(self._write(found))
+        self._batches += 1
+        self._write(found, 0)
         self._compact()
 
     def _compact(self) -> None:
         for n, level in enumerate(self.levels):
             if len(level) >= FANOUT:
-                if n + 1 == len(self.levels):
-                    self.levels.append([])
-                self.levels[n + 1].append(self._write(self._merged(level)))
+                self._write(self._merged(level), n + 1)
                 self.levels[n] = []
 
 
@@ -106,7 +133,8 @@ def index_lines(docs: DataFrame, path: str, min_docs: int = MIN_DOCS, min_chars:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
-                      batches: int = BATCHES, text: str = "text", key: str = "doc_id") -> DataFrame:
+                      batches: int = BATCHES, text: str = "text", key: str = "doc_id",
+                      runs_path: str | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents share.
 
     The document with the largest id keeps its copies of such a line. Lines whose key has
@@ -115,8 +143,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     place of columns of these names. A null text counts as one empty line. Documents with a
     null id are neither counted nor changed; rows that repeat an id count one by one and
     keep or lose the same lines.
+
+    With ``runs_path``, a folder for runs that outlive this job, the lines of all documents
+    that earlier jobs added there count too. Each document must be added only once.
     """
-    runs = index_lines(docs, new_work_dir(docs.sparkSession, "line-runs"), min_docs, min_chars,
+    runs = index_lines(docs, runs_path or new_work_dir(docs.sparkSession, "line-runs"), min_docs, min_chars,
                        batches, text, key)
     # Stored, so that both sides of the next join are plain shuffles: Spark can then split the
     # rows of a very common line over several tasks.

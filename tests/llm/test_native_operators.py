@@ -52,6 +52,23 @@ def test_runs_are_compacted_and_settled_keys_add_nothing(spark, docs, tmp_path):
     assert sum(run.count() for level in runs.levels for run in level) <= before + 3
 
 
+def test_later_jobs_join_the_runs_of_earlier_ones(docs, corpus, tmp_path):
+    cuts = [-1, 60, 120, 10 ** 6]
+    whole = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(docs).collect()}
+    path = str(tmp_path / "runs")
+    for low, high in zip(cuts, cuts[1:]):
+        day = docs.where((F.col("doc_id") > low) & (F.col("doc_id") <= high))
+        newest = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(day, batches=2, runs_path=path).collect()}
+        # A folder that a job left incomplete is no run.
+        (tmp_path / "runs" / "batches-000001-000099-dead").mkdir(exist_ok=True)
+    assert newest == {doc_id: text for doc_id, text in whole.items() if doc_id > 120}
+    reopened = line_dedup.LineRuns(docs.sparkSession, path)
+    assert [len(level) for level in reopened.levels] == [0, 2]
+    once = line_dedup.index_lines(docs, str(tmp_path / "once"), batches=1)
+    frequent = lambda runs: {(r.line_hash, r.keep_id) for r in runs.keys().where("n_docs >= 3").collect()}
+    assert frequent(reopened) == frequent(once)
+
+
 def test_exact_copies_against_plain_python(docs, corpus):
     groups = defaultdict(list)
     for doc_id, text, *_ in corpus:
