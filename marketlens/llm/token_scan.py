@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.staging import stage
+
 BLOCK_BYTES = 16 << 20
 
 
@@ -48,11 +50,17 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, id_bytes: int = 2,
                     [pa.array([row["path"]]), pa.array([row["n_ids"]]), pa.array([row["block_start"]]), pa.array([ends])],
                     names=["path", "n_ids", "block_start", "ends"])
 
-    found = blocks.repartition("path", "block_start").mapInArrow(
-        scan, "path string, n_ids long, block_start long, ends array<long>")
+    # Stored, since it is read twice: for the scan over the blocks' summaries, and for the ends.
+    found = stage(blocks.repartition("path", "block_start").mapInArrow(
+        scan, "path string, n_ids long, block_start long, ends array<long>"), "document-ends")
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = (found.withColumn("documents_before", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
-                .withColumn("open_since", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(0))))
+    # One small row per block, however many documents end in it.
+    before = (found.select("path", "block_start", F.size("ends").alias("n_ends"),
+                           F.try_element_at("ends", F.lit(-1)).alias("last_end"))
+              .select("path", "block_start", F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("documents_before"),
+                      F.coalesce(F.max("last_end").over(earlier), F.lit(0)).alias("open_since")))
+    # The summaries grow with the files, so they aren't left to a broadcast.
+    stitched = found.hint("merge").join(before, ["path", "block_start"])
     return (stitched.select("*", F.posexplode("ends").alias("i", "end"))
             .withColumn("start", F.when(F.col("i") == 0, F.col("open_since")).otherwise(F.get("ends", F.col("i") - 1)))
             .select(F.element_at(F.split("path", "/"), -1).alias("file"),
