@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens import schemas
-from marketlens.operators import audit, ingest, merge, versions
+from marketlens.operators import audit, ingest, merge, quotes, versions
 from marketlens.plans.history import History
 from marketlens.plans.layers import COMPANY_KEYS, NEWS_KEYS, PRICE_KEYS, Layers
 from marketlens.session import new_work_dir
@@ -158,3 +158,14 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Layers(spark, data_dir).landing
     return audit.feed_latency({"profiles": land.profile_responses, "bars": land.bar_responses,
                                "news": land.news_deliveries})
+
+
+def answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users were told a price that was later corrected or withdrawn."""
+    layers = Layers(spark, data_dir)
+    store = TableStore(spark, new_work_dir(spark, "answer-audit"))
+    states = quotes.price_states(layers.flat_bars, layers.ctx)
+    store.overwrite("price_states", states)
+    states = store.read("price_states", schema=states.schema)
+    return quotes.audit_quotes(quotes.asked_tickers(layers.landing.tool_calls), quotes.newest_quotes(states),
+                               states.where("known_to is null"))
