@@ -101,6 +101,26 @@ def test_rewrite_events_cover_every_overwrite(spark):
     assert changes.append_events(spark.createDataFrame(ev), again).count() == 0
 
 
+def test_the_insert_and_the_delete_of_a_row_share_one_snapshot(spark):
+    history = spark.createDataFrame([("A", 1, 3), ("B", 2, None)], "ticker string, valid_from long, valid_to long") \
+        .selectExpr("*", "'N' AS name", "'X' AS exchange_name", "1.0D AS market_cap_billions")
+    vers = spark.createDataFrame([(v, dt.date(2026, 9, v), dt.datetime(2026, 9, v, 22)) for v in range(1, 5)],
+                                 "version long, run_date date, commit_ts timestamp")
+    prepared = []
+
+    def prepare(rows, run_date, *_):
+        prepared.append(rows.count())
+        return rows.withColumn("name", run_date.cast("string"))
+
+    events = changes.rewrite_events(history, changes.COMPANIES, 2, 4, vers, CTX, prepare).collect()
+    # A is shown at versions 1 and 2, B at 2, 3 and 4.
+    assert prepared == [5]
+    assert sorted((e.commit_version, e.operation, e.record_key, json.loads(e.record_snapshot)["name"]) for e in events) == [
+        (2, "DELETE", "A", "2026-09-01"), (2, "INSERT", "A", "2026-09-02"), (2, "INSERT", "B", "2026-09-02"),
+        (3, "DELETE", "A", "2026-09-02"), (3, "DELETE", "B", "2026-09-02"), (3, "INSERT", "B", "2026-09-03"),
+        (4, "DELETE", "B", "2026-09-03"), (4, "INSERT", "B", "2026-09-04")]
+
+
 def test_upsert_is_idempotent_and_order_free(spark):
     t = spark.createDataFrame([("A", 1, "old")], "k string, ts int, v string")
     b1 = spark.createDataFrame([("A", 3, "new"), ("B", 1, "b")], "k string, ts int, v string")
