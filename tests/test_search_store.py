@@ -65,6 +65,13 @@ def test_equal_vectors_in_different_blocks_tie_by_id(spark, monkeypatch):
         assert [r.article_id for r in sorted(got, key=lambda r: r.hit_rank) if r.call_id == j] == want
 
 
+def test_search_sends_each_of_20000_queries_once(spark):
+    docs = spark.range(10).selectExpr("0 AS cell", "string(id) AS article_id")
+    queries = spark.range(20_000).selectExpr("0 AS cell", "id AS call_id")
+    placed = search._in_blocks(docs, queries)
+    assert [rows.count() for rows in placed] == [10, 20_000]
+
+
 def test_approximate_search_reads_only_near_cells(spark):
     rnd = np.random.default_rng(5)
     centers = np.repeat(np.eye(4, 16), 10, axis=0)  # four tight groups of ten documents
